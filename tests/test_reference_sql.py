@@ -1,0 +1,28 @@
+"""Every report that has a reference SQL statement matches it on the shared test tables."""
+
+import duckdb
+import pytest
+
+from ledgerlens import jobs
+from ledgerlens.plans.reference_sql import reference_sql, reports_with_sql
+from tests.compare import assert_same_rows
+from tests.conftest import data_dir
+
+TABLES = ["tx_lines", "block_lines", "contract_lines", "scam_json"]
+
+
+def duck(root: str):
+    con = duckdb.connect()
+    for table in TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", reports_with_sql())
+def test_report_matches_reference_sql(spark, name, scale):
+    root = data_dir(scale)
+    result = getattr(jobs, name)(spark, root)
+    expected_rows = duck(root).execute(reference_sql(name)).fetchall()
+    actual_rows = [tuple(r) for r in result.collect()]
+    assert_same_rows(actual_rows, expected_rows)
