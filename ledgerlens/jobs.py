@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import contracts, gas, miners, volume
+from ledgerlens.plans import addresses, contracts, gas, miners, quality, scams, volume
+from ledgerlens.sources.scams import parse_scam_reports
 from ledgerlens.sources.lines import read_table
 
 
@@ -179,3 +180,118 @@ def gas_price_percentiles_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_gas_price_quantiles_by_week(spark: SparkSession, root: str) -> DataFrame:
     return gas.approx_gas_price_quantiles_by_week(_tx(spark, root))
+
+
+# Ingest and data quality.
+def ingest_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.ingest_transactions(_tx(spark, root))
+
+
+def ingest_blocks(spark: SparkSession, root: str) -> DataFrame:
+    return quality.ingest_blocks(_blocks(spark, root))
+
+
+def ingest_contracts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.ingest_contracts(_contracts(spark, root))
+
+
+def reject_transaction_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.reject_transaction_lines(_tx(spark, root))
+
+
+def reject_block_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.reject_block_lines(_blocks(spark, root))
+
+
+def reject_contract_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.reject_contract_lines(_contracts(spark, root))
+
+
+def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dedupe_transactions(_tx(spark, root))
+
+
+def merge_contracts_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return quality.merge_contracts_dimension(_contracts(spark, root))
+
+
+def export_file_quality(spark: SparkSession, root: str) -> DataFrame:
+    return quality.export_file_quality(_tx(spark, root))
+
+
+def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_transactions(_tx(spark, root), _blocks(spark, root))
+
+
+def block_transaction_count_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.block_transaction_count_check(_blocks(spark, root), _tx(spark, root))
+
+
+def export_lag_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return quality.export_lag_histogram(_tx(spark, root))
+
+
+def late_transaction_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_transaction_lines(_tx(spark, root))
+
+
+def load_scam_reports(spark: SparkSession, root: str) -> DataFrame:
+    return parse_scam_reports(_scams(spark, root))
+
+
+# Addresses.
+def top_senders_by_value(spark: SparkSession, root: str) -> DataFrame:
+    return addresses.top_senders_by_value(_tx(spark, root))
+
+
+def frequent_transfer_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return addresses.frequent_transfer_pairs(_tx(spark, root))
+
+
+def whale_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return addresses.whale_transactions(_tx(spark, root))
+
+
+def address_net_flow_top(spark: SparkSession, root: str) -> DataFrame:
+    return addresses.address_net_flow_top(_tx(spark, root))
+
+
+def address_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+    return addresses.address_activity_profile(_tx(spark, root), _contracts(spark, root))
+
+
+def approx_top_recipients(spark: SparkSession, root: str) -> DataFrame:
+    return addresses.approx_top_recipients(_tx(spark, root))
+
+
+def selector_usage_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return addresses.selector_usage_by_month(_tx(spark, root))
+
+
+# Reported scams.
+def scam_inflow_by_report(spark: SparkSession, root: str) -> DataFrame:
+    return scams.scam_inflow_by_report(_tx(spark, root), _scams(spark, root))
+
+
+def scam_category_monthly_value(spark: SparkSession, root: str) -> DataFrame:
+    return scams.scam_category_monthly_value(_tx(spark, root), _scams(spark, root))
+
+
+def scam_victim_counts(spark: SparkSession, root: str) -> DataFrame:
+    return scams.scam_victim_counts(_tx(spark, root), _scams(spark, root))
+
+
+def scam_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    return scams.scam_status_summary(_scams(spark, root))
+
+
+def duplicate_scam_reports(spark: SparkSession, root: str) -> DataFrame:
+    return scams.duplicate_scam_reports(_scams(spark, root))
+
+
+def scam_address_index(spark: SparkSession, root: str) -> DataFrame:
+    return scams.scam_address_index(_tx(spark, root), _scams(spark, root))
+
+
+def scam_cash_out_destinations(spark: SparkSession, root: str) -> DataFrame:
+    return scams.scam_cash_out_destinations(_tx(spark, root), _scams(spark, root))
