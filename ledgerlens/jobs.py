@@ -8,8 +8,13 @@ nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.plans import addresses, contracts, gas, miners, quality, scams, volume
+from ledgerlens.plans import addresses, contracts, exports, gas, miners, quality, scams, volume
+from ledgerlens.session import fresh_folder, output_root
+from ledgerlens.sinks.files import run_folder, run_stamp
+from ledgerlens.sinks.layouts import numbered_lines
+from ledgerlens.plans.exports import write_text_report
 from ledgerlens.sources.scams import parse_scam_reports
 from ledgerlens.sources.lines import read_table
 
@@ -295,3 +300,44 @@ def scam_address_index(spark: SparkSession, root: str) -> DataFrame:
 
 def scam_cash_out_destinations(spark: SparkSession, root: str) -> DataFrame:
     return scams.scam_cash_out_destinations(_tx(spark, root), _scams(spark, root))
+
+
+# Saved layouts and whole runs.  Each export writes its file to a new folder and returns what
+# it reads back from that file.
+def _written(spark: SparkSession, layout: DataFrame, name: str) -> DataFrame:
+    path = run_folder(output_root(spark), name, run_stamp())
+    write_text_report(layout, path)
+    if "json" in layout.columns:
+        return spark.read.text(path).select(F.col("value").alias("json"))
+    text = spark.read.text(path).select(F.col("value").alias("text"))
+    return numbered_lines(text, [F.monotonically_increasing_id()], F.col("text"))
+
+
+def export_top_contracts_json(spark: SparkSession, root: str) -> DataFrame:
+    layout = exports.top_contracts_json(_tx(spark, root), _contracts(spark, root))
+    return _written(spark, layout, "top_contracts_json")
+
+
+def export_weekly_gas_price_json(spark: SparkSession, root: str) -> DataFrame:
+    return _written(spark, exports.weekly_gas_price_json(_tx(spark, root)), "weekly_gas_price_json")
+
+
+def export_weekly_gas_price_text(spark: SparkSession, root: str) -> DataFrame:
+    return exports.weekly_gas_price_text(_tx(spark, root))
+
+
+def export_gas_by_type_lines(spark: SparkSession, root: str) -> DataFrame:
+    return exports.gas_by_type_lines(_tx(spark, root), _contracts(spark, root))
+
+
+def export_run_stamped_results(spark: SparkSession, root: str) -> DataFrame:
+    return exports.export_run_stamped_results(
+        spark, _tx(spark, root), _blocks(spark, root), _contracts(spark, root), output_root(spark)
+    )
+
+
+def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
+    return exports.run_all_reports(
+        spark, _tx(spark, root), _blocks(spark, root), _contracts(spark, root), output_root(spark),
+        fresh_folder(spark, "staged-exports"),
+    )

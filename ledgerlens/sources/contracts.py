@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
-from ledgerlens.functions.pieces import as_bigint, split_pieces
+from ledgerlens.functions.pieces import as_bigint
+from ledgerlens.sources.lines import split_lines
 
 CONTRACT_COLUMNS = ["address", "bytecode", "function_sighashes", "is_erc20", "block_number"]
 
 
 def usable_contract_lines(contract_lines: DataFrame) -> DataFrame:
     """Contract lines with at least five pieces that are not headers, plus their ``address``."""
-    split = contract_lines.select(
-        "src_file", "line_no", "line", F.explode(F.array(split_pieces("line"))).alias("pieces")
-    )
+    split = split_lines(contract_lines, ("src_file", "line_no", "line"))
     return split.where(
         (F.size("pieces") >= schemas.CONTRACT_MIN_WIDTH)
         & (F.get("pieces", 0) != schemas.CONTRACT_HEADER)

@@ -34,7 +34,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def split_lines(lines: DataFrame, keep: Iterable[str] = KEEP) -> DataFrame:
-    """``keep`` columns plus ``pieces``, the line split at every comma, computed once per line."""
+    """``keep`` columns plus ``pieces``, the line split at every comma, computed once per line.
+
+    Lines that were split before (a staged table that already has ``pieces``) are passed through.
+    """
+    if "pieces" in lines.columns:
+        return lines.select(*keep, "pieces")
     return lines.select(*keep, F.explode(F.array(split_pieces("line"))).alias("pieces"))
 
 
