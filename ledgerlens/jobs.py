@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import addresses, contracts, exports, gas, miners, quality, scams, volume
+from ledgerlens.plans import addresses, contracts, exports, gas, graph, learning, miners, quality, scams, volume
 from ledgerlens.session import fresh_folder, output_root
 from ledgerlens.sinks.files import run_folder, run_stamp
 from ledgerlens.sinks.layouts import numbered_lines
@@ -341,3 +341,37 @@ def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
         spark, _tx(spark, root), _blocks(spark, root), _contracts(spark, root), output_root(spark),
         fresh_folder(spark, "staged-exports"),
     )
+
+
+# Transfer graph.
+def address_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return graph.address_pagerank(_tx(spark, root))
+
+
+def address_connected_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.address_connected_components(_tx(spark, root))
+
+
+def scam_taint_reach(spark: SparkSession, root: str) -> DataFrame:
+    return graph.scam_taint_reach(_tx(spark, root), _scams(spark, root))
+
+
+# Learned models.
+def erc20_contract_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return learning.erc20_contract_classifier(_contracts(spark, root), fresh_folder(spark, "erc20-model"))
+
+
+def scam_address_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return learning.scam_address_classifier(_tx(spark, root), _contracts(spark, root), _scams(spark, root))
+
+
+def address_behaviour_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return learning.address_behaviour_clusters(_tx(spark, root), _contracts(spark, root))
+
+
+def gas_price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return learning.gas_price_forecast(_tx(spark, root))
+
+
+def transaction_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    return learning.transaction_anomaly_scores(_tx(spark, root))
