@@ -15,6 +15,8 @@ from ledgerlens.session import fresh_folder, output_root
 from ledgerlens.sinks.files import run_folder, run_stamp
 from ledgerlens.sinks.layouts import numbered_lines
 from ledgerlens.plans.exports import write_text_report
+from ledgerlens.streaming import jobs as streaming
+from ledgerlens.streaming.sources import stream_table
 from ledgerlens.sources.scams import parse_scam_reports
 from ledgerlens.sources.lines import read_table
 
@@ -375,3 +377,25 @@ def gas_price_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def transaction_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     return learning.transaction_anomaly_scores(_tx(spark, root))
+
+
+# Streams over the transaction table, processed to the end of the available lines.
+def streaming_weekly_gas_price(spark: SparkSession, root: str) -> DataFrame:
+    folder = fresh_folder(spark, "streaming-weekly-gas-price")
+    return streaming.streaming_weekly_gas_price(
+        spark, stream_table(spark, root, "tx_lines"), f"{folder}/result", f"{folder}/checkpoint"
+    )
+
+
+def streaming_hourly_transaction_count(spark: SparkSession, root: str) -> DataFrame:
+    folder = fresh_folder(spark, "streaming-hourly-count")
+    return streaming.streaming_hourly_transaction_count(
+        spark, stream_table(spark, root, "tx_lines"), f"{folder}/result", f"{folder}/checkpoint"
+    )
+
+
+def streaming_scam_alerts(spark: SparkSession, root: str) -> DataFrame:
+    folder = fresh_folder(spark, "streaming-scam-alerts")
+    return streaming.streaming_scam_alerts(
+        spark, stream_table(spark, root, "tx_lines"), _scams(spark, root), f"{folder}/alerts", f"{folder}/checkpoint"
+    )
