@@ -33,9 +33,11 @@ def string_piece(text: Column) -> Column:
 
 
 def integer_text(text: Column) -> Column:
-    """The sign and digits of an integer piece, NULL when the piece is not an integer."""
-    digits = F.regexp_extract(text, _INTEGER, 1)
-    return F.when(digits != "", digits)
+    """The sign and digits of an integer piece; empty when the piece is not an integer.
+
+    An empty result casts to NULL, so the casts below need no second look at the match.
+    """
+    return F.regexp_extract(text, _INTEGER, 1)
 
 
 def as_bigint(text: Column) -> Column:
@@ -48,7 +50,11 @@ def as_wei(text: Column) -> Column:
     return integer_text(text).try_cast("decimal(38,0)")
 
 
+def in_timestamp_range(seconds: Column) -> Column:
+    """Epoch seconds kept only when in 0..9999-12-31."""
+    return F.when((seconds >= 0) & (seconds <= MAX_TIMESTAMP), seconds)
+
+
 def as_timestamp(text: Column) -> Column:
     """An integer piece read as epoch seconds in 0..9999-12-31; NULL otherwise."""
-    seconds = as_bigint(text)
-    return F.when((seconds >= 0) & (seconds <= MAX_TIMESTAMP), seconds)
+    return in_timestamp_range(as_bigint(text))

@@ -18,6 +18,7 @@ from ledgerlens.functions.pieces import (
     as_bigint,
     as_timestamp,
     as_wei,
+    in_timestamp_range,
     piece,
     split_pieces,
     string_piece,
@@ -79,15 +80,24 @@ def export_fields(
     if width is not None:
         split = split.where(F.size("pieces") == width)
     exprs: list[Column] = []
+    outputs: list[Column] = []
     if with_width:
         exprs.append(F.size("pieces").alias("width"))
+        outputs.append(F.col("width"))
     for spec in fields:
         name, kind = (spec, None) if isinstance(spec, str) else spec
         alias, _, source = name.partition("=")
         source = source or alias
         index = schemas.field_index(layout, source)
-        exprs.append(typed_piece(F.col("pieces"), index, kind or layout[index][1]).alias(alias))
-    return split.select(*keep, F.inline(F.array(F.struct(*exprs))))
+        kind = kind or layout[index][1]
+        if kind == "timestamp":
+            exprs.append(typed_piece(F.col("pieces"), index, "bigint").alias(alias))
+            outputs.append(in_timestamp_range(F.col(alias)).alias(alias))
+        else:
+            exprs.append(typed_piece(F.col("pieces"), index, kind).alias(alias))
+            outputs.append(F.col(alias))
+    typed = split.select(*keep, F.inline(F.array(F.struct(*exprs))))
+    return typed.select(*keep, *outputs)
 
 
 def transaction_fields(
