@@ -53,27 +53,29 @@ def top_contracts_gas_vs_average(tx_lines: DataFrame, contract_lines: DataFrame,
     """For the top ``k`` contracts by value: their mean gas supplied against the mean over all
     transactions sent to contracts.
 
-    The overall mean is a scalar subquery over one row per contract, so no join multiplies rows.
+    One pass over the lines sums value and gas per recipient (each over the lines where that
+    field is an integer); the contract rows of that aggregate give both the top ``k`` and, as a
+    scalar subquery over one row per contract, the overall mean, so no join multiplies rows.
+    Rows keep the top-k order.
     """
-    contracts = contract_addresses(contract_lines)
-    gas = (
-        transaction_fields(tx_lines, ["to_address", "gas"])
-        .where(F.col("gas").isNotNull() & F.col("to_address").isNotNull())
+    per_contract = (
+        transaction_fields(tx_lines, ["to_address", "value", "gas"])
+        .where(F.col("to_address").isNotNull() & (F.col("value").isNotNull() | F.col("gas").isNotNull()))
         .groupBy(F.col("to_address").alias("address"))
-        .agg(F.sum(F.col("gas").cast("decimal(38,0)")).alias("gas_total"), F.count(F.lit(1)).alias("gas_lines"))
-        .join(contracts, "address", "left_semi")
+        .agg(
+            F.sum("value").cast("decimal(38,0)").alias("total_wei"),
+            F.sum(F.col("gas").cast("decimal(38,0)")).alias("gas_total"),
+            F.count("gas").alias("gas_lines"),
+        )
+        .join(contract_addresses(contract_lines), "address", "left_semi")
+    )
+    overall = per_contract.agg((F.sum("gas_total").cast("double") / F.sum("gas_lines")).alias("overall")).scalar()
+    top = top_k(per_contract.where(F.col("total_wei").isNotNull()), "total_wei", "address", k)
+    avg_gas = F.when(F.col("gas_lines") > 0, F.col("gas_total").cast("double") / F.col("gas_lines"))
+    with_overall = top.select("address", "total_wei", avg_gas.alias("avg_gas"), overall.alias("overall_avg_gas"))
+    return with_overall.select(
+        "address", "total_wei", "avg_gas", "overall_avg_gas", (F.col("avg_gas") > F.col("overall_avg_gas")).alias("above_average")
     )
-    overall = gas.agg((F.sum("gas_total").cast("double") / F.sum("gas_lines")).alias("overall")).scalar()
-    top = top_k(value_by_contract(tx_lines, contract_lines), "total_wei", "address", k)
-    joined = top.join(gas, "address", "left")
-    avg_gas = F.col("gas_total").cast("double") / F.col("gas_lines")
-    return joined.select(
-        "address",
-        "total_wei",
-        avg_gas.alias("avg_gas"),
-        overall.alias("overall_avg_gas"),
-        (avg_gas > overall).alias("above_average"),
-    ).orderBy(F.col("total_wei").desc(), "address")
 
 
 def transaction_recipient_types(tx_lines: DataFrame, contract_lines: DataFrame) -> DataFrame:
