@@ -20,14 +20,16 @@ def _partitions(df: DataFrame) -> int:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-6,
     max_iterations: int = 200,
 ) -> DataFrame:
     """PageRank of every node of a weighted directed graph; ranks sum to 1.
 
     ``edges`` has ``src``, ``dst`` and a positive ``weight``.  Each node passes its rank to its
     successors in proportion to edge weight; the rank of nodes without out-edges is spread evenly
-    over all nodes.  Iteration stops when no rank changes by more than ``tolerance`` relative.
+    over all nodes.  Iteration stops when no rank changes by more than ``tolerance`` relative;
+    the error left is then about ``damping / (1 - damping)`` times that change, under 1e-5
+    relative at the default.
     """
     n_parts = _partitions(edges)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))

@@ -1,8 +1,9 @@
 """Models learned from the exports with Spark ML: token classification from function selectors,
 scam scoring and clustering from address behaviour, gas price forecasting and anomaly scores.
 
-Features are built with DataFrame aggregations; fitting and scoring run on the executors, and
-models are saved under the session's shared folder so they can score new data later.
+Features are built with DataFrame aggregations and checkpointed once, since fitting reads them
+many times; fitting and scoring run on the executors, and models are saved under the session's
+shared folder so they can score new data later.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def erc20_contract_classifier(contract_lines: DataFrame, model_path: str | None
     Features are the presence of each listed selector; the model is a logistic regression.  The
     fitted pipeline is saved to ``model_path`` when given.
     """
-    data = selector_sets(contract_lines).cache()
+    data = selector_sets(contract_lines).checkpoint(eager=True)
     training = data.where(F.col("label").isNotNull()).withColumn("y", F.col("label").cast("double"))
     pipeline = Pipeline(
         stages=[
@@ -98,7 +99,7 @@ def scam_address_classifier(tx_lines: DataFrame, contract_lines: DataFrame, scam
     listed = scam_addresses(parse_scam_reports(scam_json)).select(F.col("address").alias("key")).distinct()
     labelled = features.join(F.broadcast(listed.withColumn("listed", F.lit(1.0))), "key", "left").withColumn(
         "y", F.coalesce("listed", F.lit(0.0))
-    ).cache()
+    ).checkpoint(eager=True)
     positives = labelled.agg(F.sum("y"), F.count(F.lit(1))).first()
     pos, total = float(positives[0] or 0.0), float(positives[1] or 0)
     weight_pos = 0.5 * total / pos if pos else 1.0
@@ -118,7 +119,7 @@ def scam_address_classifier(tx_lines: DataFrame, contract_lines: DataFrame, scam
 
 def address_behaviour_clusters(tx_lines: DataFrame, contract_lines: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Addresses grouped into ``k`` behaviour clusters by k-means over standardised features."""
-    features = address_features(tx_lines, contract_lines).cache()
+    features = address_features(tx_lines, contract_lines).checkpoint(eager=True)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw"),
