@@ -7,11 +7,12 @@ reason it fails, so typed rows plus rejected header and width lines add up to th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.functions.calendar import utc_day
+from ledgerlens.operators.neighbours import running_max_before
 from ledgerlens.sources.contracts import current_contracts, parsed_contracts
 from ledgerlens.sources.lines import block_fields, split_lines, transaction_fields
 
@@ -219,14 +220,14 @@ def export_lag_histogram(tx_lines: DataFrame) -> DataFrame:
 def late_transaction_lines(tx_lines: DataFrame) -> DataFrame:
     """Lines whose block time is older than the newest block time of some earlier file.
 
-    The horizon of a file is a running maximum over one row per file, then joined back.
+    The horizon of a file is a running maximum over one row per file, computed over range
+    partitions of the file names, then joined back to the lines.
     """
     rows = transaction_fields(tx_lines, [("hash", "raw"), ("block_timestamp", "timestamp")], keep=KEEP).where(
         F.col("block_timestamp").isNotNull()
     )
     per_file = rows.groupBy("src_file").agg(F.max("block_timestamp").alias("newest"))
-    earlier = Window.orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1)
-    horizons = per_file.select("src_file", F.max("newest").over(earlier).alias("horizon"))
+    horizons = running_max_before(per_file, "src_file", "newest", "horizon").select("src_file", "horizon")
     joined = rows.join(horizons, "src_file").where(F.col("block_timestamp") < F.col("horizon"))
     return joined.select(
         *KEEP, "hash", "block_timestamp", (F.col("horizon") - F.col("block_timestamp")).alias("lateness_seconds")

@@ -136,3 +136,17 @@ def test_previous_value_crosses_partitions(spark):
     got = {r.number: r.prev for r in previous_value(spark.createDataFrame(rows, "number bigint, ts bigint"), "number", "ts", "prev", 9).collect()}
     expected = {n: (rows[i - 1][1] if i else None) for i, (n, _) in enumerate(rows)}
     assert got == expected
+
+
+def test_running_max_before_crosses_partitions(spark):
+    from ledgerlens.operators.neighbours import running_max_before
+
+    rng = random.Random(12)
+    keys = sorted(rng.sample(range(100_000), 500))
+    rows = [(f"f{k:06d}", rng.randint(0, 10**6)) for k in keys]
+    got = {r.k: r.before for r in running_max_before(spark.createDataFrame(rows, "k string, v bigint"), "k", "v", "before", 7).collect()}
+    best, expected = None, {}
+    for k, v in rows:
+        expected[k] = best
+        best = v if best is None else max(best, v)
+    assert got == expected
