@@ -399,3 +399,12 @@ def streaming_scam_alerts(spark: SparkSession, root: str) -> DataFrame:
     return streaming.streaming_scam_alerts(
         spark, stream_table(spark, root, "tx_lines"), _scams(spark, root), f"{folder}/alerts", f"{folder}/checkpoint"
     )
+
+
+# Further reports in the same domain.
+def gas_price_by_hour_of_week(spark: SparkSession, root: str) -> DataFrame:
+    return gas.gas_price_by_hour_of_week(_tx(spark, root))
+
+
+def scam_activity_window(spark: SparkSession, root: str) -> DataFrame:
+    return scams.scam_activity_window(_tx(spark, root), _scams(spark, root))

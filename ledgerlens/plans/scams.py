@@ -171,3 +171,24 @@ def scam_cash_out_destinations(tx_lines: DataFrame, scam_json: DataFrame) -> Dat
     return per_recipient.join(F.broadcast(flagged), "to_address", "left").select(
         "to_address", "transfers", "total_wei", "senders", F.coalesce("flag", F.lit(False)).alias("recipient_is_scam")
     )
+
+
+def scam_activity_window(tx_lines: DataFrame, scam_json: DataFrame) -> DataFrame:
+    """Per report: the first and last block time at which a counted line reached its addresses,
+    and the whole UTC days between them; NULL times for reports that received nothing."""
+    reports = parse_scam_reports(scam_json)
+    pairs = scam_addresses(reports)
+    per_address = (
+        _valued_lines(tx_lines, timed=True)
+        .join(F.broadcast(pairs.select("address").distinct()), F.col("recipient") == F.col("address"), "left_semi")
+        .groupBy("recipient")
+        .agg(F.min("block_timestamp").alias("first"), F.max("block_timestamp").alias("last"))
+    )
+    per_report = (
+        per_address.join(F.broadcast(pairs.select("id", F.col("address").alias("recipient"))), "recipient")
+        .groupBy("id")
+        .agg(F.min("first").alias("first_received"), F.max("last").alias("last_received"))
+    )
+    joined = reports.select("id", "category").join(per_report, "id", "left")
+    days = F.floor(F.col("last_received") / 86400) - F.floor(F.col("first_received") / 86400)
+    return joined.select("id", "category", "first_received", "last_received", days.cast("int").alias("active_days"))
