@@ -7,12 +7,15 @@ nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.calendar import month_label, utc_day
+from ledgerlens.functions.pieces import in_timestamp_range
+
 from ledgerlens.plans import addresses, contracts, exports, gas, graph, learning, miners, quality, scams, volume
 from ledgerlens.session import fresh_folder, output_root
-from ledgerlens.sinks.files import run_folder, run_stamp
+from ledgerlens.sinks.files import run_folder, run_stamp, write_table
 from ledgerlens.sinks.layouts import numbered_lines
 from ledgerlens.plans.exports import write_text_report
 from ledgerlens.streaming import jobs as streaming
@@ -189,37 +192,55 @@ def approx_gas_price_quantiles_by_week(spark: SparkSession, root: str) -> DataFr
     return gas.approx_gas_price_quantiles_by_week(_tx(spark, root))
 
 
-# Ingest and data quality.
+# Ingest and data quality.  Jobs that build a table write it to a new folder and return what
+# they read back from it.
+def _stored(spark: SparkSession, df: DataFrame, name: str, partition: Column | None = None) -> DataFrame:
+    path = run_folder(output_root(spark), name, run_stamp())
+    columns = df.columns
+    if partition is None:
+        write_table(df, path)
+    else:
+        write_table(df.withColumn("partition_key", partition), path, ["partition_key"])
+    return spark.read.parquet(path).select(*columns)
+
+
 def ingest_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return quality.ingest_transactions(_tx(spark, root))
+    """The typed transaction table, stored partitioned by the UTC month of block time so reports
+    over a time range read only their months."""
+    typed = quality.ingest_transactions(_tx(spark, root))
+    seconds = in_timestamp_range(F.col("block_timestamp"))
+    block_month = F.coalesce(month_label(utc_day(seconds)), F.lit("none"))
+    return _stored(spark, typed, "transactions", block_month)
 
 
 def ingest_blocks(spark: SparkSession, root: str) -> DataFrame:
-    return quality.ingest_blocks(_blocks(spark, root))
+    return _stored(spark, quality.ingest_blocks(_blocks(spark, root)), "blocks")
 
 
 def ingest_contracts(spark: SparkSession, root: str) -> DataFrame:
-    return quality.ingest_contracts(_contracts(spark, root))
+    return _stored(spark, quality.ingest_contracts(_contracts(spark, root)), "contracts")
 
 
 def reject_transaction_lines(spark: SparkSession, root: str) -> DataFrame:
-    return quality.reject_transaction_lines(_tx(spark, root))
+    return _stored(spark, quality.reject_transaction_lines(_tx(spark, root)), "rejected_transaction_lines")
 
 
 def reject_block_lines(spark: SparkSession, root: str) -> DataFrame:
-    return quality.reject_block_lines(_blocks(spark, root))
+    return _stored(spark, quality.reject_block_lines(_blocks(spark, root)), "rejected_block_lines")
 
 
 def reject_contract_lines(spark: SparkSession, root: str) -> DataFrame:
-    return quality.reject_contract_lines(_contracts(spark, root))
+    return _stored(spark, quality.reject_contract_lines(_contracts(spark, root)), "rejected_contract_lines")
 
 
 def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return quality.dedupe_transactions(_tx(spark, root))
+    return _stored(spark, quality.dedupe_transactions(_tx(spark, root)), "deduplicated_transactions")
 
 
 def merge_contracts_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return quality.merge_contracts_dimension(_contracts(spark, root))
+    store = fresh_folder(spark, "contract-versions")
+    quality.upsert_contract_files(_contracts(spark, root), store)
+    return quality.stored_contract_dimension(spark, store)
 
 
 def export_file_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -243,7 +264,7 @@ def late_transaction_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_scam_reports(spark: SparkSession, root: str) -> DataFrame:
-    return parse_scam_reports(_scams(spark, root))
+    return _stored(spark, parse_scam_reports(_scams(spark, root)), "scam_reports")
 
 
 # Addresses.

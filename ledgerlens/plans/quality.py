@@ -123,6 +123,32 @@ def merge_contracts_dimension(contract_lines: DataFrame) -> DataFrame:
     return current_contracts(contract_lines)
 
 
+def upsert_contract_files(batch_lines: DataFrame, store_path: str) -> None:
+    """Upsert the contract lines of whole export files into the stored contract versions.
+
+    Parsed lines are stored per export file with dynamic partition overwrite, so a batch replaces
+    exactly its own files and applying a file again leaves the store unchanged.
+    """
+    (
+        parsed_contracts(batch_lines)
+        .withColumn("export_file", F.col("src_file"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("export_file")
+        .parquet(store_path)
+    )
+
+
+def stored_contract_dimension(spark, store_path: str) -> DataFrame:
+    """The current contract table over the stored versions: the latest line per address wins."""
+    versions = spark.read.parquet(store_path).drop("export_file")
+    latest = F.max(F.struct("src_file", "line_no", "bytecode", "function_sighashes", "is_erc20", "block_number")).alias("latest")
+    return versions.groupBy("address").agg(latest, F.count(F.lit(1)).alias("versions")).select(
+        "address", "latest.bytecode", "latest.function_sighashes", "latest.is_erc20", "latest.block_number",
+        "latest.src_file", "latest.line_no", "versions",
+    )
+
+
 def export_file_quality(tx_lines: DataFrame) -> DataFrame:
     """Per transaction export file: lines by class, and accepted lines repeating an earlier hash.
 

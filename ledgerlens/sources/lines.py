@@ -29,9 +29,23 @@ KEEP = ("src_file", "line_no")
 FieldSpec = str | tuple[str, str]
 
 
+LINE_TABLE_SCHEMA = "src_file string, line_no bigint, line string"
+DOC_TABLE_SCHEMA = "doc string"
+TABLE_SCHEMAS = {
+    "tx_lines": LINE_TABLE_SCHEMA,
+    "block_lines": LINE_TABLE_SCHEMA,
+    "contract_lines": LINE_TABLE_SCHEMA,
+    "scam_json": DOC_TABLE_SCHEMA,
+}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table of a data folder, stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """One table of a data folder, stored as ``<root>/<name>.parquet``; the raw export tables are
+    read with their fixed schema rather than the one stored in the files."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def split_lines(lines: DataFrame, keep: Iterable[str] = KEEP) -> DataFrame:

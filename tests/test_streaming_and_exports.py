@@ -75,3 +75,17 @@ def test_monthly_merge_is_repeatable(spark):
     )
     assert_same_rows(got, [tuple(r) for r in expected.collect()])
     assert all(isinstance(t, Decimal) for _, _, t in got)
+
+
+def test_contract_upserts_file_by_file_equal_one_batch(spark):
+    from ledgerlens.plans.quality import merge_contracts_dimension, stored_contract_dimension, upsert_contract_files
+
+    lines = read_table(spark, data_dir("odd"), "contract_lines")
+    names = [r[0] for r in lines.select("src_file").distinct().orderBy("src_file").collect()]
+    store = os.path.join(scratch(), "contracts")
+    for name in names:
+        upsert_contract_files(lines.where(F.col("src_file") == name), store)
+    upsert_contract_files(lines.where(F.col("src_file") == names[0]), store)
+    got = [tuple(r) for r in stored_contract_dimension(spark, store).collect()]
+    expected = [tuple(r) for r in merge_contracts_dimension(lines).collect()]
+    assert_same_rows(got, expected)
