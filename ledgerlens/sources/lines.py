@@ -74,6 +74,43 @@ def typed_piece(pieces: Column, index: int, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
+def is_typed(table: DataFrame) -> bool:
+    """Whether ``table`` is an already typed export table rather than raw or split lines."""
+    return "line" not in table.columns and "pieces" not in table.columns
+
+
+def typed_table_fields(
+    table: DataFrame, layout: list[tuple[str, str]], fields: Sequence[FieldSpec], width: int | None, keep: Iterable[str]
+) -> DataFrame:
+    """The requested fields from a typed table written by the ingest jobs.
+
+    A typed table holds exactly the non-header lines of the export's full width, with strings
+    NULL when empty and integers NULL when malformed, so each field kind maps onto its column:
+    ``raw`` restores an empty piece as empty text (for an integer field it is the value's text,
+    enough to tell a data line from a header) and ``timestamp`` applies the range check.
+    """
+    full = len(layout)
+    if width != full:
+        raise ValueError(f"a typed table holds only lines of {full} pieces; read the raw lines instead")
+    outputs: list[Column] = []
+    for spec in fields:
+        name, kind = (spec, None) if isinstance(spec, str) else spec
+        alias, _, source = name.partition("=")
+        source = source or alias
+        index = schemas.field_index(layout, source)
+        stored = layout[index][1]
+        kind = kind or stored
+        col = F.col(source)
+        if kind == "raw":
+            col = F.coalesce(col.cast("string"), F.lit(""))
+        elif kind == "timestamp":
+            col = in_timestamp_range(col)
+        elif kind != stored:
+            raise ValueError(f"field {source} is stored as {stored}, not {kind}")
+        outputs.append(col.alias(alias))
+    return table.select(*keep, *outputs)
+
+
 def export_fields(
     lines: DataFrame,
     layout: list[tuple[str, str]],
@@ -88,8 +125,13 @@ def export_fields(
     kind (``timestamp`` for a range-checked epoch second, ``raw`` for the untouched piece).  A pair
     whose name is ``alias=field`` types field ``field`` under the name ``alias``.  With ``width``
     only lines of exactly that many pieces are kept; ``with_width`` adds the piece count.
+
+    ``lines`` may also be a typed table written by the ingest jobs, so reports over full-width
+    lines can run from typed Parquet without parsing text again.
     """
     keep = tuple(keep)
+    if is_typed(lines) and not with_width:
+        return typed_table_fields(lines, layout, fields, width, keep)
     split = split_lines(lines, keep)
     if width is not None:
         split = split.where(F.size("pieces") == width)

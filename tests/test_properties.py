@@ -83,3 +83,56 @@ def test_heavy_hitters_are_complete(spark):
     n = rows.count()
     exact = {r.to_address: r["count"] for r in rows.groupBy("to_address").count().collect()}
     assert {a for a, c in exact.items() if c >= 0.01 * n} == set(got)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        "monthly_transaction_count", "monthly_average_value", "weekly_average_gas_price", "daily_transaction_stats",
+        "contract_creations_by_month", "frequent_transfer_pairs", "whale_transactions", "active_addresses_by_month",
+    ],
+)
+def test_reports_from_typed_table_equal_reports_from_lines(spark, report):
+    from ledgerlens.plans import addresses
+
+    lines = read_table(spark, data_dir("odd"), "tx_lines")
+    typed = quality.ingest_transactions(lines)
+    module = addresses if hasattr(addresses, report) else volume if hasattr(volume, report) else gas
+    from_lines = [tuple(r) for r in getattr(module, report)(lines).collect()]
+    from_typed = [tuple(r) for r in getattr(module, report)(typed).collect()]
+    assert_same_rows(from_typed, from_lines)
+
+
+def test_block_and_contract_reports_from_typed_tables(spark):
+    from ledgerlens.plans import contracts, miners
+
+    root = data_dir("odd")
+    blocks = read_table(spark, root, "block_lines")
+    tx = read_table(spark, root, "tx_lines")
+    contract_lines = read_table(spark, root, "contract_lines")
+    assert_same_rows(
+        [tuple(r) for r in miners.top_miners_by_size(quality.ingest_blocks(blocks)).collect()],
+        [tuple(r) for r in miners.top_miners_by_size(blocks).collect()],
+        ordered=True,
+    )
+    assert_same_rows(
+        [tuple(r) for r in gas.weekly_gas_by_recipient_type(quality.ingest_transactions(tx), contract_lines).collect()],
+        [tuple(r) for r in gas.weekly_gas_by_recipient_type(tx, contract_lines).collect()],
+        ordered=True,
+    )
+    assert_same_rows(
+        [tuple(r) for r in contracts.top_contracts_by_value(quality.ingest_transactions(tx), contract_lines).collect()],
+        [tuple(r) for r in contracts.top_contracts_by_value(tx, contract_lines).collect()],
+        ordered=True,
+    )
+
+
+def test_block_count_report_from_typed_blocks(spark):
+    from ledgerlens.plans import miners
+
+    blocks = read_table(spark, data_dir("odd"), "block_lines")
+    assert_same_rows(
+        [tuple(r) for r in miners.top_miners_by_block_count(quality.ingest_blocks(blocks)).collect()],
+        [tuple(r) for r in miners.top_miners_by_block_count(blocks).collect()],
+        ordered=True,
+    )

@@ -89,3 +89,22 @@ def test_contract_upserts_file_by_file_equal_one_batch(spark):
     got = [tuple(r) for r in stored_contract_dimension(spark, store).collect()]
     expected = [tuple(r) for r in merge_contracts_dimension(lines).collect()]
     assert_same_rows(got, expected)
+
+
+def test_single_parse_run_writes_the_same_files_as_the_raw_run(spark):
+    root = data_dir("odd")
+    tx, blocks, contracts = (read_table(spark, root, t) for t in ("tx_lines", "block_lines", "contract_lines"))
+    out = scratch()
+    raw = exports.export_run_stamped_results(spark, tx, blocks, contracts, os.path.join(out, "raw"))
+    single = exports.run_all_reports(spark, tx, blocks, contracts, os.path.join(out, "single"), os.path.join(out, "staging"))
+
+    def texts(summary):
+        return {r.report: spark.read.text(r.path).first().value for r in summary.collect()}
+
+    raw_texts, single_texts = texts(raw), texts(single)
+    assert set(raw_texts) == {
+        "monthly_transaction_count", "monthly_average_value", "top_contracts_by_value", "top_miners_by_size",
+        "weekly_average_gas_price", "weekly_gas_by_recipient_type",
+    }
+    assert raw_texts == single_texts
+    assert json.loads(raw_texts["top_contracts_by_value"])[0][1][1] == "contract"
