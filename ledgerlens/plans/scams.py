@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import month_key, month_key_label, utc_day
 from ledgerlens.sources.lines import transaction_fields
-from ledgerlens.sources.scams import normalise_address, parse_scam_reports, scam_addresses
+from ledgerlens.sources.scams import normalise_address, parse_scam_reports, scam_addresses, trimmed_lower
 
 TS = ("block_timestamp", "timestamp")
 def _zero():
@@ -157,7 +157,11 @@ def scam_address_index(tx_lines: DataFrame, scam_json: DataFrame) -> DataFrame:
 def scam_cash_out_destinations(tx_lines: DataFrame, scam_json: DataFrame) -> DataFrame:
     """Recipients of positive transfers sent from scam addresses, with counts, Wei and senders."""
     listed = scam_addresses(parse_scam_reports(scam_json)).select("address").distinct()
-    rows = _valued_lines(tx_lines, positive=True).withColumn("sender", normalise_address(F.col("from_address")))
+    rows = (
+        _valued_lines(tx_lines, positive=True)
+        .withColumn("sender", normalise_address(F.col("from_address")))
+        .withColumn("recipient", trimmed_lower(F.col("to_address")))
+    )
     out = rows.where(F.col("to_address") != "").join(
         F.broadcast(listed), F.col("sender") == F.col("address"), "left_semi"
     )

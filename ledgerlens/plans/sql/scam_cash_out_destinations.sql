@@ -18,7 +18,7 @@ tx AS (
     WHERE len(p) = 15
 )
 , listed AS (SELECT DISTINCT address FROM pairs),
-outs AS (SELECT NULLIF(lower(regexp_replace(to_raw, '^\s+|\s+$', '', 'g')), '') AS to_address, NULLIF(lower(regexp_replace(from_raw, '^\s+|\s+$', '', 'g')), '') AS sender, value FROM tx
+outs AS (SELECT lower(regexp_replace(to_raw, '^\s+|\s+$', '', 'g')) AS to_address, NULLIF(lower(regexp_replace(from_raw, '^\s+|\s+$', '', 'g')), '') AS sender, value FROM tx
          WHERE value > 0 AND to_raw <> '' AND NULLIF(lower(regexp_replace(from_raw, '^\s+|\s+$', '', 'g')), '') IN (SELECT address FROM listed))
 SELECT to_address, count(*)::BIGINT AS transfers, sum(value)::DECIMAL(38,0) AS total_wei, count(DISTINCT sender)::BIGINT AS senders,
        to_address IN (SELECT address FROM listed) AS recipient_is_scam

@@ -18,9 +18,14 @@ def parse_scam_reports(scam_json: DataFrame) -> DataFrame:
     return parsed.where(F.col("r.id").isNotNull()).select("r.*")
 
 
+def trimmed_lower(address: Column) -> Column:
+    """An address trimmed of white space and lower-cased."""
+    return F.lower(F.regexp_replace(address, r"^\s+|\s+$", ""))
+
+
 def normalise_address(address: Column) -> Column:
     """An address trimmed of white space and lower-cased, NULL when nothing is left."""
-    cleaned = F.lower(F.regexp_replace(address, r"^\s+|\s+$", ""))
+    cleaned = trimmed_lower(address)
     return F.when(cleaned != "", cleaned)
 
 
