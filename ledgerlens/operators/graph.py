@@ -1,10 +1,16 @@
 """Iterative graph algorithms over edge DataFrames.
 
 Edges stay in Spark for the whole computation: every iteration is a join of the edges with the
-current per-node state and an aggregation by node.  Edges are hash-partitioned by their source
-once and checkpointed, and each new state is aggregated by node into the same number of
-partitions and checkpointed, so the edge side is never reshuffled and lineage stays one
-iteration long.  A hub node is handled by partial aggregation and adaptive skew-join splitting.
+current per-node state and an aggregation by node.  The prepared edges are checkpointed once and
+each new state is checkpointed, so lineage stays one iteration long and a lost executor costs at
+most one iteration.  (With adaptive execution a checkpoint does not keep its partitioning, so each
+join hash-partitions both sides again.)
+
+A hub, meaning a source holding a large share of all edges, would put all its edges into one task
+on every iteration.  So edges are joined on (source, salt): a hot source's edges are spread over
+``salts`` buckets by a hash of their target, and only hot nodes' state is copied once per bucket
+when it meets the edges.  Hot nodes are those whose degree alone fills a partition's share of the
+edges, so there are at most as many hot nodes as partitions and their table is safe to broadcast.
 """
 
 from __future__ import annotations
@@ -17,6 +23,36 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_sources(edges: DataFrame, n_parts: int) -> DataFrame:
+    """Sources whose out-degree is at least the edge count of one partition, with their salts."""
+    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+    total = edges.agg(F.count(F.lit(1))).scalar()
+    return degrees.where(F.col("degree") >= total / F.lit(n_parts)).select(
+        F.col("src").alias("hot_src"), F.lit(n_parts).alias("salts")
+    )
+
+
+def salted_edges(edges: DataFrame, hot: DataFrame, n_parts: int) -> DataFrame:
+    """``edges`` with a ``salt`` (0 unless the source is hot), hash-partitioned by (src, salt) and
+    checkpointed."""
+    joined = edges.join(F.broadcast(hot), F.col("src") == F.col("hot_src"), "left")
+    salt = F.when(F.col("salts").isNotNull(), F.pmod(F.xxhash64("dst"), F.col("salts"))).otherwise(F.lit(0))
+    return (
+        joined.select(*edges.columns, salt.cast("int").alias("salt"))
+        .repartition(n_parts, "src", "salt")
+        .checkpoint(eager=True)
+    )
+
+
+def spread_state(state: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Per-node ``state`` keyed ``src`` with one row per salt: every salt of a hot node, salt 0
+    otherwise, ready to meet :func:`salted_edges`."""
+    joined = state.join(F.broadcast(hot), F.col(key) == F.col("hot_src"), "left")
+    salts = F.when(F.col("salts").isNotNull(), F.sequence(F.lit(0), F.col("salts") - 1)).otherwise(F.array(F.lit(0)))
+    columns = [c for c in state.columns if c != key]
+    return joined.select(F.col(key).alias("src"), *columns, F.explode(salts).alias("salt"))
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -33,12 +69,9 @@ def pagerank(
     """
     n_parts = _partitions(edges)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    links = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("out")).alias("share"))
-        .repartition(n_parts, "src")
-        .checkpoint(eager=True)
-    )
+    shares = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("share"))
+    hot = hot_sources(shares, n_parts).checkpoint(eager=True)
+    links = salted_edges(shares, hot, n_parts)
     nodes = (
         edges.select(F.col("src").alias("node"))
         .union(edges.select(F.col("dst").alias("node")))
@@ -52,7 +85,7 @@ def pagerank(
     ranks = nodes.select("node", "dangling", F.lit(1.0 / count).alias("rank")).repartition(n_parts, "node").checkpoint(eager=True)
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iterations):
-        flows = links.join(ranks.select(F.col("node").alias("src"), "rank"), "src").select(
+        flows = links.join(spread_state(ranks.select("node", "rank"), "node", hot), ["src", "salt"]).select(
             F.col("dst").alias("node"), (F.col("rank") * F.col("share")).alias("flow"),
             F.lit(None).cast("double").alias("old"), F.lit(None).cast("boolean").alias("dangling"),
         )
@@ -85,16 +118,13 @@ def connected_components(links: DataFrame, max_iterations: int = 100) -> DataFra
     """
     n_parts = _partitions(links)
     pairs = links.select("src", "dst").where(F.col("src") != F.col("dst"))
-    undirected = (
-        pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .repartition(n_parts, "src")
-        .checkpoint(eager=True)
-    )
+    both_ways = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    hot = hot_sources(both_ways, n_parts).checkpoint(eager=True)
+    undirected = salted_edges(both_ways, hot, n_parts)
     nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
     labels = nodes.select("node", F.col("node").alias("label")).repartition(n_parts, "node").checkpoint(eager=True)
     for _ in range(max_iterations):
-        offers = undirected.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
+        offers = undirected.join(spread_state(labels, "node", hot), ["src", "salt"]).select(
             F.col("dst").alias("node"), "label"
         )
         spread = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
@@ -120,11 +150,13 @@ def reach_within(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFra
     reached, so every node is expanded once.
     """
     n_parts = _partitions(edges)
-    pairs = edges.select("src", "dst").distinct().repartition(n_parts, "src").checkpoint(eager=True)
+    distinct_pairs = edges.select("src", "dst").distinct()
+    hot = hot_sources(distinct_pairs, n_parts).checkpoint(eager=True)
+    pairs = salted_edges(distinct_pairs, hot, n_parts)
     reached = sources.select("node").distinct().select("node", F.lit(0).alias("hop")).checkpoint(eager=True)
     frontier = reached
     for hop in range(1, max_hops + 1):
-        step = frontier.select(F.col("node").alias("src")).join(pairs, "src").select(F.col("dst").alias("node")).distinct()
+        step = spread_state(frontier.select("node"), "node", hot).join(pairs, ["src", "salt"]).select(F.col("dst").alias("node")).distinct()
         fresh = step.join(reached, "node", "left_anti").select("node", F.lit(hop).alias("hop")).checkpoint(eager=True)
         reached = reached.unionByName(fresh).checkpoint(eager=True)
         frontier = fresh

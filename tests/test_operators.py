@@ -150,3 +150,19 @@ def test_running_max_before_crosses_partitions(spark):
         expected[k] = best
         best = v if best is None else max(best, v)
     assert got == expected
+
+
+def test_graph_operators_split_a_hub(spark):
+    from ledgerlens.operators.graph import hot_sources, salted_edges
+
+    rng = random.Random(21)
+    edges = [("hub", f"n{i:04d}", 1.0) for i in range(900)] + [(f"n{rng.randrange(900):04d}", f"n{rng.randrange(900):04d}", 1.0) for _ in range(100)]
+    df = spark.createDataFrame(edges, "src string, dst string, weight double").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    hot = hot_sources(df, 4)
+    assert [r.hot_src for r in hot.collect()] == ["hub"]
+    salts = {r.salt for r in salted_edges(df, hot, 4).where("src = 'hub'").select("salt").collect()}
+    assert len(salts) == 4
+    got = {r.node: r.rank for r in pagerank(df).collect()}
+    expected = brute_pagerank([tuple(r) for r in df.collect()])
+    for node, rank in expected.items():
+        assert math.isclose(got[node], rank, rel_tol=1e-4)
