@@ -136,3 +136,36 @@ def test_block_count_report_from_typed_blocks(spark):
         [tuple(r) for r in miners.top_miners_by_block_count(blocks).collect()],
         ordered=True,
     )
+
+
+def test_approximate_reports_meet_their_error_bounds(spark):
+    import math
+
+    from ledgerlens.functions.calendar import month_key, month_key_label, month_week_key, month_week_key_label, utc_day
+
+    root = data_dir("odd")
+    tx = read_table(spark, root, "tx_lines")
+    approx = {r.month: r.distinct_senders for r in jobs.approx_distinct_senders_by_month(spark, root).collect()}
+    exact = {
+        r.month: r.n
+        for r in transaction_fields(tx, [("block_timestamp", "timestamp"), "from_address"])
+        .where("block_timestamp is not null")
+        .groupBy(month_key_label(month_key(utc_day("block_timestamp"))).alias("month"))
+        .agg(F.countDistinct("from_address").alias("n"))
+        .collect()
+    }
+    assert set(approx) == set(exact)
+    assert all(abs(approx[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
+    quantiles = {r.month_week: r for r in jobs.approx_gas_price_quantiles_by_week(spark, root).collect()}
+    values = {}
+    for r in gas.priced_transactions(tx).select(month_week_key_label(month_week_key(F.col("day"))).alias("w"), "gas_price").collect():
+        values.setdefault(r.w, []).append(int(r.gas_price))
+    for week, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert quantiles[week].transaction_count == n
+        for name, p in (("p50_wei", 0.5), ("p90_wei", 0.9), ("p99_wei", 0.99)):
+            v = int(quantiles[week][name])
+            target = math.ceil(p * n - 1e-12)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
