@@ -12,11 +12,11 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     """The SQL text stating what report ``name`` returns."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
 def reports_with_sql() -> list[str]:
-    """Names of all reports that have a reference SQL statement."""
+    """Names of all reports that have an SQL statement of their result."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

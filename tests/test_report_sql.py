@@ -1,10 +1,10 @@
-"""Every report that has a reference SQL statement matches it on the shared test tables."""
+"""Every report that has an SQL statement of its result matches it on the shared test tables."""
 
 import duckdb
 import pytest
 
 from ledgerlens import jobs
-from ledgerlens.plans.reference_sql import reference_sql, reports_with_sql
+from ledgerlens.plans.report_sql import report_sql, reports_with_sql
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -20,9 +20,9 @@ def duck(root: str):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reports_with_sql())
-def test_report_matches_reference_sql(spark, name, scale):
+def test_report_matches_its_sql(spark, name, scale):
     root = data_dir(scale)
     result = getattr(jobs, name)(spark, root)
-    expected_rows = duck(root).execute(reference_sql(name)).fetchall()
+    expected_rows = duck(root).execute(report_sql(name)).fetchall()
     actual_rows = [tuple(r) for r in result.collect()]
     assert_same_rows(actual_rows, expected_rows)
