@@ -9,7 +9,7 @@ shared folder so they can score new data later.
 from __future__ import annotations
 
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, StandardScaler, VectorAssembler
@@ -37,26 +37,37 @@ def selector_sets(contract_lines: DataFrame) -> DataFrame:
     return contracts.select("address", F.array_sort(F.array_distinct(cleaned)).alias("selectors"), F.col("is_erc20").alias("label"))
 
 
-def erc20_contract_classifier(contract_lines: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Probability that each contract is an ERC20 token, learned from the labelled contracts.
-
-    Features are the presence of each listed selector; the model is a logistic regression.  The
-    fitted pipeline is saved to ``model_path`` when given.
-    """
-    data = selector_sets(contract_lines).checkpoint(eager=True)
-    training = data.where(F.col("label").isNotNull()).withColumn("y", F.col("label").cast("double"))
+def fit_erc20_model(selectors: DataFrame) -> PipelineModel:
+    """Logistic regression on the presence of each selector, fitted on the labelled contracts of
+    a :func:`selector_sets` table."""
+    training = selectors.where(F.col("label").isNotNull()).withColumn("y", F.col("label").cast("double"))
     pipeline = Pipeline(
         stages=[
             CountVectorizer(inputCol="selectors", outputCol="features", binary=True),
             LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, maxIter=100),
         ]
     )
-    model = pipeline.fit(training)
+    return pipeline.fit(training)
+
+
+def score_contracts(model: PipelineModel, selectors: DataFrame) -> DataFrame:
+    """``address``, token probability ``score`` and ``predicted`` (score at least 0.5)."""
+    score = vector_to_array("probability")[1]
+    return model.transform(selectors).select("address", score.alias("score"), (score >= 0.5).alias("predicted"))
+
+
+def erc20_contract_classifier(contract_lines: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Probability that each contract is an ERC20 token, learned from the labelled contracts.
+
+    Features are the presence of each listed selector; the model is a logistic regression.  The
+    fitted pipeline is saved to ``model_path`` when given; ``PipelineModel.load`` and
+    :func:`score_contracts` score new contracts with it.
+    """
+    data = selector_sets(contract_lines).checkpoint(eager=True)
+    model = fit_erc20_model(data)
     if model_path:
         model.write().overwrite().save(model_path)
-    scored = model.transform(data)
-    score = vector_to_array("probability")[1]
-    return scored.select("address", score.alias("score"), (score >= 0.5).alias("predicted"))
+    return score_contracts(model, data)
 
 
 def address_features(tx_lines: DataFrame, contract_lines: DataFrame) -> DataFrame:
