@@ -332,8 +332,8 @@ def _written(spark: SparkSession, layout: DataFrame, name: str) -> DataFrame:
     write_text_report(layout, path)
     if "json" in layout.columns:
         return spark.read.text(path).select(F.col("value").alias("json"))
-    text = spark.read.text(path).select(F.col("value").alias("text"))
-    return numbered_lines(text, [F.monotonically_increasing_id()], F.col("text"))
+    text = spark.read.text(path).select(F.monotonically_increasing_id().alias("position"), F.col("value").alias("text"))
+    return numbered_lines(text, [F.col("position")], F.col("text"))
 
 
 def export_top_contracts_json(spark: SparkSession, root: str) -> DataFrame:
@@ -346,11 +346,12 @@ def export_weekly_gas_price_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_weekly_gas_price_text(spark: SparkSession, root: str) -> DataFrame:
-    return exports.weekly_gas_price_text(_tx(spark, root))
+    return _written(spark, exports.weekly_gas_price_text(_tx(spark, root)), "weekly_gas_price_listing")
 
 
 def export_gas_by_type_lines(spark: SparkSession, root: str) -> DataFrame:
-    return exports.gas_by_type_lines(_tx(spark, root), _contracts(spark, root))
+    layout = exports.gas_by_type_lines(_tx(spark, root), _contracts(spark, root))
+    return _written(spark, layout, "gas_by_type_listing")
 
 
 def export_run_stamped_results(spark: SparkSession, root: str) -> DataFrame:
