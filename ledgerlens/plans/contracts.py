@@ -15,26 +15,34 @@ from ledgerlens.functions.calendar import month_key, month_key_label, utc_day
 from ledgerlens.functions.units import wei_to_ether
 from ledgerlens.operators.ranking import rank_top_k, top_k, top_k_per_group
 from ledgerlens.sources.blocks import first_block_times
-from ledgerlens.sources.contracts import contract_addresses, current_contracts
+from ledgerlens.sources.contracts import contract_addresses, current_contracts, usable_contract_lines
 from ledgerlens.sources.lines import transaction_fields
 
 TS = ("block_timestamp", "timestamp")
 
 
-def value_by_contract(tx_lines: DataFrame, contract_lines: DataFrame) -> DataFrame:
-    """Exact Wei received per contract address, over 15-piece lines with an integer value."""
+def value_by_contract(tx_lines: DataFrame, contract_lines: DataFrame, dedupe_contracts: bool = True) -> DataFrame:
+    """Exact Wei received per contract address, over 15-piece lines with an integer value.
+
+    With ``dedupe_contracts=False`` the totals are inner-joined with every usable contract line,
+    so an address listed twice appears twice, as a plain join of the raw exports gives.
+    """
     totals = (
         transaction_fields(tx_lines, ["to_address", "value"])
         .where(F.col("value").isNotNull() & F.col("to_address").isNotNull())
         .groupBy(F.col("to_address").alias("address"))
         .agg(F.sum("value").cast("decimal(38,0)").alias("total_wei"))
     )
-    return totals.join(contract_addresses(contract_lines), "address", "left_semi")
+    if dedupe_contracts:
+        return totals.join(contract_addresses(contract_lines), "address", "left_semi")
+    return totals.join(usable_contract_lines(contract_lines).select("address"), "address")
 
 
-def top_contracts_by_value(tx_lines: DataFrame, contract_lines: DataFrame, k: int = 10) -> DataFrame:
+def top_contracts_by_value(
+    tx_lines: DataFrame, contract_lines: DataFrame, k: int = 10, dedupe_contracts: bool = True
+) -> DataFrame:
     """The ``k`` contracts that received the most Wei, ties by address, with whole Ether."""
-    top = top_k(value_by_contract(tx_lines, contract_lines), "total_wei", "address", k)
+    top = top_k(value_by_contract(tx_lines, contract_lines, dedupe_contracts), "total_wei", "address", k)
     return top.select("address", "total_wei", wei_to_ether(F.col("total_wei")).alias("total_ether"))
 
 

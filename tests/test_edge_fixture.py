@@ -91,3 +91,18 @@ def test_contract_lines_keep_quoted_selector_lists(contract_lines):
     assert 7 not in rows
     rejected = {r.line_no: r.reason for r in quality.reject_contract_lines(contract_lines).collect()}
     assert rejected == {1: "header", 7: "width"}
+
+
+def test_plain_contract_join_lists_a_duplicated_contract_twice(tx, contract_lines):
+    rows = [r.address for r in contracts.top_contracts_by_value(tx, contract_lines, dedupe_contracts=False).collect()]
+    assert rows == ["0xa", "0xb", "0xb", "0xc", "0xd"]
+
+
+def test_original_caps_cut_saved_files(tx, blocks, contract_lines):
+    import json
+
+    from ledgerlens.plans import exports
+
+    files = exports.original_report_files(tx, blocks, contract_lines, original_caps=True)
+    assert len(json.loads(files["monthly_transaction_count"].first().json)) == 4
+    assert json.loads(files["weekly_gas_by_recipient_type"].first().json)[0] == ["2015-08 W35", ["Contract", 60000.0]]
