@@ -60,13 +60,13 @@ def erc20_contract_classifier(contract_lines: DataFrame, model_path: str | None
     """Probability that each contract is an ERC20 token, learned from the labelled contracts.
 
     Features are the presence of each listed selector; the model is a logistic regression.  The
-    fitted pipeline is saved to ``model_path`` when given; ``PipelineModel.load`` and
+    fitted pipeline is saved to ``model_path`` (a new folder) when given; ``PipelineModel.load`` and
     :func:`score_contracts` score new contracts with it.
     """
     data = selector_sets(contract_lines).checkpoint(eager=True)
     model = fit_erc20_model(data)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     return score_contracts(model, data)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schemas
 from ledgerlens.functions.calendar import utc_day
 from ledgerlens.operators.neighbours import running_max_before
+from ledgerlens.plans.upserts import latest_merge_per_file, merge_stamp
 from ledgerlens.sources.contracts import current_contracts, parsed_contracts
 from ledgerlens.sources.lines import block_fields, split_lines, transaction_fields
 
@@ -123,25 +124,21 @@ def merge_contracts_dimension(contract_lines: DataFrame) -> DataFrame:
     return current_contracts(contract_lines)
 
 
-def upsert_contract_files(batch_lines: DataFrame, store_path: str) -> None:
+def upsert_contract_files(batch_lines: DataFrame, store_path: str) -> str:
     """Upsert the contract lines of whole export files into the stored contract versions.
 
-    Parsed lines are stored per export file with dynamic partition overwrite, so a batch replaces
-    exactly its own files and applying a file again leaves the store unchanged.
+    Each upsert appends the parsed lines under a new merge folder and never rewrites earlier ones;
+    readers take every file from its latest merge, so applying a file again leaves the table
+    unchanged.  Returns the new merge's folder.
     """
-    (
-        parsed_contracts(batch_lines)
-        .withColumn("export_file", F.col("src_file"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("export_file")
-        .parquet(store_path)
-    )
+    folder = f"{store_path.rstrip('/')}/merge={merge_stamp()}"
+    parsed_contracts(batch_lines).write.mode("errorifexists").parquet(folder)
+    return folder
 
 
 def stored_contract_dimension(spark, store_path: str) -> DataFrame:
     """The current contract table over the stored versions: the latest line per address wins."""
-    versions = spark.read.parquet(store_path).drop("export_file")
+    versions = latest_merge_per_file(spark.read.parquet(store_path)).drop("merge")
     latest = F.max(F.struct("src_file", "line_no", "bytecode", "function_sighashes", "is_erc20", "block_number")).alias("latest")
     return versions.groupBy("address").agg(latest, F.count(F.lit(1)).alias("versions")).select(
         "address", "latest.bytecode", "latest.function_sighashes", "latest.is_erc20", "latest.block_number",

@@ -1,14 +1,17 @@
 """Monthly transaction figures maintained by merging batches of whole export files.
 
-Each batch stores its files' monthly contributions (line count and exact Wei) in a table
-partitioned by file, written with dynamic partition overwrite: a batch replaces exactly the
-partitions of its own files, so processing a batch again leaves the table unchanged.  The monthly
-table is the sum of all stored contributions.
+Each merge appends its files' monthly contributions (line count and exact Wei) to the store under
+a new merge folder, stamped with the merge time, and never rewrites earlier merges.  Readers take,
+for every file, the contributions of the latest merge that held it, so merging a batch again
+leaves the result unchanged and a newer export of the same file replaces the older one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import month_key, month_key_label, utc_day
@@ -17,6 +20,18 @@ from ledgerlens.sources.lines import transaction_fields
 TS = ("block_timestamp", "timestamp")
 
 
+def merge_stamp() -> str:
+    """A sortable, unique name for one merge: UTC time, then a random suffix."""
+    moment = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{moment}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_merge_per_file(stored: DataFrame) -> DataFrame:
+    """Rows of ``stored`` from the latest merge of each ``src_file``."""
+    newest = F.max("merge").over(Window.partitionBy("src_file"))
+    return stored.withColumn("_newest", newest).where(F.col("merge") == F.col("_newest")).drop("_newest")
+
+
 def file_contributions(batch_lines: DataFrame) -> DataFrame:
     """Per (file, month): counted lines and their exact value sum."""
     rows = transaction_fields(batch_lines, [TS, "value"], keep=("src_file",)).where(
@@ -27,20 +42,21 @@ def file_contributions(batch_lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_monthly_batch(batch_lines: DataFrame, store_path: str) -> None:
-    """Merge one batch of whole export files into the stored contributions."""
-    (
-        file_contributions(batch_lines)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("src_file")
-        .parquet(store_path)
-    )
+def merge_monthly_batch(batch_lines: DataFrame, store_path: str) -> str:
+    """Merge one batch of whole export files into the store; returns the new merge's folder."""
+    stamp = merge_stamp()
+    folder = f"{store_path.rstrip('/')}/merge={stamp}"
+    file_contributions(batch_lines).write.mode("errorifexists").parquet(folder)
+    return folder
 
 
 def monthly_stats(spark: SparkSession, store_path: str) -> DataFrame:
-    """The maintained monthly table: count, exact Wei total and mean value per UTC month."""
-    stored = spark.read.parquet(store_path)
+    """The maintained monthly table: count, exact Wei total and mean value per UTC month.
+
+    The window that picks each file's latest merge runs over a few rows per file (one per month it
+    touches and merge), not over transactions.
+    """
+    stored = latest_merge_per_file(spark.read.parquet(store_path))
     monthly = stored.groupBy("month").agg(
         F.sum("transaction_count").cast("bigint").alias("transaction_count"),
         F.sum("total_value_wei").cast("decimal(38,0)").alias("total_value_wei"),

@@ -1,9 +1,9 @@
 """Streaming jobs over arriving transaction lines.
 
 Every job keeps its state and progress in a checkpoint folder, so a stopped query resumes where
-it left off.  Running aggregates without a lateness limit use complete output and rewrite their
-result table on each micro-batch (a re-run batch rewrites the same content); append jobs write to
-a file sink whose commit log makes each row appear once.
+it left off.  Running aggregates without a lateness limit use complete output: each micro-batch
+writes the whole current table to a folder of its own and readers take the newest one.  Append
+jobs write to a file sink whose commit log makes each row appear once.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ INCREMENTAL_COLUMNS = [
 ]
 
 
-def _overwrite_into(path: str):
+def _batch_into(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
@@ -39,10 +39,14 @@ def _run(query) -> None:
 
 
 def running_result(stream: DataFrame, result_path: str, checkpoint: str) -> None:
-    """Run a complete-mode aggregate over all available input, keeping its table at ``result_path``."""
+    """Run a complete-mode aggregate over all available input.
+
+    Each micro-batch writes the whole current table to its own ``batch_id`` folder under
+    ``result_path``; a batch re-run after a stop rewrites only its own folder.
+    """
     query = (
         stream.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_into(result_path))
+        .foreachBatch(_batch_into(result_path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -50,6 +54,13 @@ def running_result(stream: DataFrame, result_path: str, checkpoint: str) -> None
     _run(query)
 
 
+def latest_result(spark: SparkSession, result_path: str) -> DataFrame:
+    """The table written by the newest micro-batch of :func:`running_result`."""
+    batches = spark.read.parquet(result_path)
+    newest = batches.agg(F.max("batch_id")).scalar()
+    return batches.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def streaming_weekly_gas_price(spark: SparkSession, lines: DataFrame, result_path: str, checkpoint: str) -> DataFrame:
     """Weekly mean gas price kept current over a stream of transaction lines; no line is too late.
 
@@ -62,7 +73,7 @@ def streaming_weekly_gas_price(spark: SparkSession, lines: DataFrame, result_pat
         F.count(F.lit(1)).alias("n"), F.sum("gas_price").cast("decimal(38,0)").alias("total")
     )
     running_result(totals, result_path, checkpoint)
-    result = spark.read.parquet(result_path)
+    result = latest_result(spark, result_path)
     return result.select(
         month_week_key_label("week").alias("month_week"),
         F.col("n").alias("transaction_count"),
@@ -77,7 +88,7 @@ def streaming_hourly_transaction_count(spark: SparkSession, lines: DataFrame, re
         F.count(F.lit(1)).alias("transaction_count")
     )
     running_result(hourly, result_path, checkpoint)
-    return spark.read.parquet(result_path)
+    return latest_result(spark, result_path)
 
 
 def scam_alert_index(scam_json: DataFrame) -> DataFrame:
