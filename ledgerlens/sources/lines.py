@@ -52,10 +52,13 @@ def split_lines(lines: DataFrame, keep: Iterable[str] = KEEP) -> DataFrame:
     """``keep`` columns plus ``pieces``, the line split at every comma, computed once per line.
 
     Lines that were split before (a staged table that already has ``pieces``) are passed through.
+    A missing (NULL) line splits like an empty one, into a single empty piece, so it is rejected
+    for its width rather than lost.
     """
     if "pieces" in lines.columns:
         return lines.select(*keep, "pieces")
-    return lines.select(*keep, F.explode(F.array(split_pieces("line"))).alias("pieces"))
+    text = F.coalesce(F.col("line"), F.lit(""))
+    return lines.select(*keep, F.explode(F.array(split_pieces(text))).alias("pieces"))
 
 
 def typed_piece(pieces: Column, index: int, kind: str) -> Column:

@@ -106,3 +106,14 @@ def test_original_caps_cut_saved_files(tx, blocks, contract_lines):
     files = exports.original_report_files(tx, blocks, contract_lines, original_caps=True)
     assert len(json.loads(files["monthly_transaction_count"].first().json)) == 4
     assert json.loads(files["weekly_gas_by_recipient_type"].first().json)[0] == ["2015-08 W35", ["Contract", 60000.0]]
+
+
+def test_missing_lines_are_rejected_for_width(spark):
+    rows = [("f", 1, TX_LINES[0]), ("f", 2, None), ("f", 3, TX_LINES[2])]
+    tx = spark.createDataFrame(rows, "src_file string, line_no bigint, line string")
+    rejected = {r.line_no: (r.reason, r.line) for r in quality.reject_transaction_lines(tx).collect()}
+    assert rejected == {1: ("header", TX_LINES[0]), 2: ("width", None)}
+    assert quality.ingest_transactions(tx).count() == 1
+    contract_rows = [("c", 1, None), ("c", 2, CONTRACT_LINES[1])]
+    contract_df = spark.createDataFrame(contract_rows, "src_file string, line_no bigint, line string")
+    assert {r.line_no: r.reason for r in quality.reject_contract_lines(contract_df).collect()} == {1: "width"}
