@@ -80,6 +80,3 @@ def field_index(fields: list[tuple[str, str]], name: str) -> int:
             return i
     raise KeyError(name)
 
-
-def field_kind(fields: list[tuple[str, str]], name: str) -> str:
-    return fields[field_index(fields, name)][1]

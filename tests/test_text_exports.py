@@ -38,3 +38,24 @@ def test_export_files_keep_line_numbers_and_carriage_returns(spark):
         [tuple(r) for r in volume.monthly_transaction_count(lines).collect()],
         [tuple(r) for r in volume.monthly_transaction_count(table).collect()],
     )
+
+
+def test_scam_report_files_parse_like_the_table(spark):
+    from ledgerlens.sources.scams import parse_scam_reports
+    from ledgerlens.sources.text_exports import read_scam_documents
+
+    folder = tempfile.mkdtemp(prefix="ledgerlens-scams-")
+    # Made-up reports: escaped non-ASCII text, a padded upper-case address, a null list, a bad id.
+    docs = [
+        '{"id": 7, "name": "claim-reward.example", "url": "https://claim-reward.example", "category": "Phishing", '
+        '"description": "P\\u00e1gina falsa", "addresses": [" 0xABC ", "0xdef"], "status": "Active "}',
+        '{"id": 8, "category": "Scamming", "addresses": null, "status": "offline"}',
+        '{"id": "9", "category": "Scamming"}',
+    ]
+    with open(os.path.join(folder, "scams.json"), "w") as out:
+        out.write("\n".join(docs) + "\n")
+    reports = {r.id: r for r in parse_scam_reports(read_scam_documents(spark, folder)).collect()}
+    assert set(reports) == {7, 8}
+    assert reports[7].description == "Página falsa"
+    assert reports[7].addresses == [" 0xABC ", "0xdef"]
+    assert reports[8].addresses is None and reports[8].name is None
