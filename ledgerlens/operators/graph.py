@@ -65,7 +65,8 @@ def pagerank(
     successors in proportion to edge weight; the rank of nodes without out-edges is spread evenly
     over all nodes.  Iteration stops when no rank changes by more than ``tolerance`` relative;
     the error left is then about ``damping / (1 - damping)`` times that change, under 1e-5
-    relative at the default.
+    relative at the default.  Every new state is checkpointed: it refers to the previous state
+    twice (its flows and its old ranks), so a plan that is not cut each round doubles in size.
     """
     n_parts = _partitions(edges)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
