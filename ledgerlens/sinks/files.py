@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def run_stamp(run_time: datetime.datetime | None = None) -> str:
@@ -37,3 +38,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def run_folder(root: str, name: str, stamp: str) -> str:
     """Where report ``name`` of the run with ``stamp`` lives under ``root``."""
     return f"{root.rstrip('/')}/{name}_{stamp}"
+
+
+def export_json(df: DataFrame, path: str, order=None, positional: bool = False) -> str:
+    """Write a result as JSON in a new folder: Spark's JSON lines by default, or with
+    ``positional`` a single file holding one JSON array of positional arrays in ``order``."""
+    if not positional:
+        df.write.mode("errorifexists").json(path)
+        return path
+    from ledgerlens.sinks.layouts import positional_json
+
+    return write_single_text(positional_json(df, order or [F.col(c) for c in df.columns]), path, "json")
+
+
+def export_delimited(df: DataFrame, path: str, order=None, separator: str = ",", header: bool = False) -> str:
+    """Write a result as one delimited text file in ``order`` in a new folder."""
+    from ledgerlens.sinks.layouts import delimited_lines
+
+    return write_lines(delimited_lines(df, order or [F.col(c) for c in df.columns], separator, header), path)

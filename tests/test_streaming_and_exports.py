@@ -108,3 +108,22 @@ def test_single_parse_run_writes_the_same_files_as_the_raw_run(spark):
     }
     assert raw_texts == single_texts
     assert json.loads(raw_texts["top_contracts_by_value"])[0][1][1] == "contract"
+
+
+def test_generic_json_and_delimited_sinks_round_trip(spark):
+    from ledgerlens.sinks.files import export_delimited, export_json
+
+    # Made-up report rows with a 26-digit total, a double, a NULL and a non-ASCII name.
+    df = spark.createDataFrame(
+        [("0xa", Decimal("90000000000000000000000002"), 2.5, None, "café"), ("0xb", Decimal(7), 21000.0, True, "x")],
+        "address string, total decimal(38,0), mean double, flag boolean, name string",
+    )
+    out = scratch()
+    path = export_json(df, os.path.join(out, "json"), [F.col("address")], positional=True)
+    text = spark.read.text(path).first().value
+    assert text == '[["0xa", 90000000000000000000000002, 2.5, null, "caf\\u00e9"], ["0xb", 7, 21000.0, true, "x"]]'
+    assert json.loads(text)[0][1] == 90000000000000000000000002
+    lines_path = export_delimited(df.select("address", "total", "mean"), os.path.join(out, "csv"), [F.col("address")], header=True)
+    assert [r.value for r in spark.read.text(lines_path).collect()] == ["address,total,mean", "0xa,90000000000000000000000002,2.5", "0xb,7,21000.0"]
+    plain = export_json(df, os.path.join(out, "plain"))
+    assert spark.read.schema(df.schema).json(plain).count() == 2
