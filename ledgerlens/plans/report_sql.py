@@ -20,3 +20,12 @@ def report_sql(name: str) -> str:
 def reports_with_sql() -> list[str]:
     """Names of all reports that have an SQL statement of their result."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
+# Reports whose SQL states the result only within an error bound: relative tolerance per report.
+TOLERANCES = {"address_pagerank": 1e-4}
+
+
+def reports_with_exact_sql() -> list[str]:
+    """Reports whose SQL statement gives their exact result."""
+    return [name for name in reports_with_sql() if name not in TOLERANCES]

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from ledgerlens import jobs
-from ledgerlens.plans.report_sql import report_sql, reports_with_sql
+from ledgerlens.plans.report_sql import TOLERANCES, report_sql, reports_with_sql
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -25,4 +25,4 @@ def test_report_matches_its_sql(spark, name, scale):
     result = getattr(jobs, name)(spark, root)
     expected_rows = duck(root).execute(report_sql(name)).fetchall()
     actual_rows = [tuple(r) for r in result.collect()]
-    assert_same_rows(actual_rows, expected_rows)
+    assert_same_rows(actual_rows, expected_rows, rel=TOLERANCES.get(name, 1e-9))
