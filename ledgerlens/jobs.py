@@ -2,7 +2,9 @@
 
 A data folder holds the raw tables ``tx_lines``, ``block_lines``, ``contract_lines`` and
 ``scam_json`` as Parquet.  Every job reads the whole tables it needs and returns a lazy result;
-nothing is collected to the driver.
+nothing is collected to the driver.  Jobs that build a table or a file (ingest, rejects, saved
+layouts, streams) write it to a new folder under the output or checkpoint folder and return what
+they read back from it.
 """
 
 from __future__ import annotations
@@ -12,16 +14,15 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import month_label, utc_day
 from ledgerlens.functions.pieces import in_timestamp_range
-
 from ledgerlens.plans import addresses, contracts, exports, gas, graph, learning, miners, quality, scams, volume
+from ledgerlens.plans.exports import write_text_report
 from ledgerlens.session import fresh_folder, output_root
 from ledgerlens.sinks.files import run_folder, run_stamp, write_table
 from ledgerlens.sinks.layouts import numbered_lines
-from ledgerlens.plans.exports import write_text_report
+from ledgerlens.sources.lines import read_table
+from ledgerlens.sources.scams import parse_scam_reports
 from ledgerlens.streaming import jobs as streaming
 from ledgerlens.streaming.sources import stream_table
-from ledgerlens.sources.scams import parse_scam_reports
-from ledgerlens.sources.lines import read_table
 
 
 def _tx(spark: SparkSession, root: str) -> DataFrame:
