@@ -18,18 +18,19 @@ from ledgerlens.sources.lines import split_lines
 CONTRACT_COLUMNS = ["address", "bytecode", "function_sighashes", "is_erc20", "block_number"]
 
 
-def usable_contract_lines(contract_lines: DataFrame) -> DataFrame:
-    """Contract lines with at least five pieces that are not headers, plus their ``address``."""
+def usable_contract_lines(contract_lines: DataFrame, min_width: int = schemas.CONTRACT_MIN_WIDTH) -> DataFrame:
+    """Contract lines with at least ``min_width`` pieces (five by default) that are not headers,
+    plus their ``address``."""
     split = split_lines(contract_lines, ("src_file", "line_no", "line"))
     return split.where(
-        (F.size("pieces") >= schemas.CONTRACT_MIN_WIDTH)
+        (F.size("pieces") >= min_width)
         & (F.get("pieces", 0) != schemas.CONTRACT_HEADER)
     ).select("src_file", "line_no", "line", F.get("pieces", 0).alias("address"))
 
 
-def contract_addresses(contract_lines: DataFrame) -> DataFrame:
+def contract_addresses(contract_lines: DataFrame, min_width: int = schemas.CONTRACT_MIN_WIDTH) -> DataFrame:
     """Each listed contract address once, compared exactly."""
-    return usable_contract_lines(contract_lines).select("address").distinct()
+    return usable_contract_lines(contract_lines, min_width).select("address").distinct()
 
 
 def _erc20_flag(text):

@@ -117,3 +117,10 @@ def test_missing_lines_are_rejected_for_width(spark):
     contract_rows = [("c", 1, None), ("c", 2, CONTRACT_LINES[1])]
     contract_df = spark.createDataFrame(contract_rows, "src_file string, line_no bigint, line string")
     assert {r.line_no: r.reason for r in quality.reject_contract_lines(contract_df).collect()} == {1: "width"}
+
+
+def test_contract_width_minimum_is_a_parameter(contract_lines):
+    from ledgerlens.sources.contracts import contract_addresses
+
+    assert {r.address for r in contract_addresses(contract_lines).collect()} == {"0xa", "0xb", "0xc", "0xd", "0x9"}
+    assert "0xf" in {r.address for r in contract_addresses(contract_lines, min_width=4).collect()}
