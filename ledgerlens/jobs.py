@@ -195,23 +195,23 @@ def approx_gas_price_quantiles_by_week(spark: SparkSession, root: str) -> DataFr
 
 # Ingest and data quality.  Jobs that build a table write it to a new folder and return what
 # they read back from it.
-def _stored(spark: SparkSession, df: DataFrame, name: str, partition: Column | None = None) -> DataFrame:
+def _stored(spark: SparkSession, df: DataFrame, name: str, partitions: dict[str, Column] | None = None) -> DataFrame:
     path = run_folder(output_root(spark), name, run_stamp())
     columns = df.columns
-    if partition is None:
+    if not partitions:
         write_table(df, path)
     else:
-        write_table(df.withColumn("partition_key", partition), path, ["partition_key"])
+        write_table(df.withColumns(partitions), path, list(partitions))
     return spark.read.parquet(path).select(*columns)
 
 
 def ingest_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """The typed transaction table, stored partitioned by the UTC month of block time so reports
-    over a time range read only their months."""
+    """The typed transaction table, stored partitioned by ``block_month``, the UTC 'yyyy-MM' of
+    block time ('none' when the time is not valid), so a filter on it reads only those months."""
     typed = quality.ingest_transactions(_tx(spark, root))
     seconds = in_timestamp_range(F.col("block_timestamp"))
     block_month = F.coalesce(month_label(utc_day(seconds)), F.lit("none"))
-    return _stored(spark, typed, "transactions", block_month)
+    return _stored(spark, typed, "transactions", {"block_month": block_month})
 
 
 def ingest_blocks(spark: SparkSession, root: str) -> DataFrame:
