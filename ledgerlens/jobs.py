@@ -431,3 +431,7 @@ def gas_price_by_hour_of_week(spark: SparkSession, root: str) -> DataFrame:
 
 def scam_activity_window(spark: SparkSession, root: str) -> DataFrame:
     return scams.scam_activity_window(_tx(spark, root), _scams(spark, root))
+
+
+def contract_value_concentration_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.contract_value_concentration_by_month(_tx(spark, root), _contracts(spark, root))

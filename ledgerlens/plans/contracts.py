@@ -197,3 +197,33 @@ def duplicate_bytecode_groups(contract_lines: DataFrame) -> DataFrame:
         F.min("address").alias("first_address"),
     )
     return groups.where(F.col("contract_count") >= 2)
+
+
+def contract_value_concentration_by_month(tx_lines: DataFrame, contract_lines: DataFrame, k: int = 10) -> DataFrame:
+    """Per UTC month: Wei sent to contracts, the part reaching that month's ``k`` largest
+    recipient contracts, and its share, to follow how concentrated popular services are.
+
+    Per-(month, contract) totals are ranked within each month with a group limit, so each
+    executor keeps only ``k`` rows per month before the shuffle.
+    """
+    monthly = (
+        transaction_fields(tx_lines, [TS, "to_address", "value"])
+        .where(F.col("block_timestamp").isNotNull() & F.col("value").isNotNull() & F.col("to_address").isNotNull())
+        .groupBy(month_key(utc_day("block_timestamp")).alias("month"), F.col("to_address").alias("address"))
+        .agg(F.sum("value").cast("decimal(38,0)").alias("total_wei"))
+        .join(contract_addresses(contract_lines), "address", "left_semi")
+    )
+    totals = monthly.groupBy("month").agg(
+        F.sum("total_wei").cast("decimal(38,0)").alias("contract_value_wei"), F.count(F.lit(1)).alias("contracts")
+    )
+    top = top_k_per_group(monthly, "month", "total_wei", "address", k).groupBy("month").agg(
+        F.sum("total_wei").cast("decimal(38,0)").alias("top_value_wei")
+    )
+    joined = totals.join(top, "month")
+    return joined.select(
+        month_key_label("month").alias("month"),
+        "contracts",
+        "contract_value_wei",
+        "top_value_wei",
+        F.when(F.col("contract_value_wei") != 0, F.col("top_value_wei").cast("double") / F.col("contract_value_wei").cast("double")).alias("top_share"),
+    )
