@@ -42,7 +42,12 @@ def run_folder(root: str, name: str, stamp: str) -> str:
 
 def export_json(df: DataFrame, path: str, order=None, positional: bool = False) -> str:
     """Write a result as JSON in a new folder: Spark's JSON lines by default, or with
-    ``positional`` a single file holding one JSON array of positional arrays in ``order``."""
+    ``positional`` a single file holding one JSON array of positional arrays in ``order``.
+
+    The positional layout gathers the rows into one value, so it is meant for finished reports of
+    bounded size (top-k rows, calendar buckets); large tables use the default JSON lines, which
+    every executor writes in parallel.
+    """
     if not positional:
         df.write.mode("errorifexists").json(path)
         return path
@@ -52,7 +57,11 @@ def export_json(df: DataFrame, path: str, order=None, positional: bool = False)
 
 
 def export_delimited(df: DataFrame, path: str, order=None, separator: str = ",", header: bool = False) -> str:
-    """Write a result as one delimited text file in ``order`` in a new folder."""
+    """Write a result as one delimited text file in ``order`` in a new folder.
+
+    Lines are numbered in one ordered pass, so this is meant for finished reports of bounded size;
+    large tables use ``df.write.csv``, which every executor writes in parallel.
+    """
     from ledgerlens.sinks.layouts import delimited_lines
 
     return write_lines(delimited_lines(df, order or [F.col(c) for c in df.columns], separator, header), path)
