@@ -124,3 +124,31 @@ def test_contract_width_minimum_is_a_parameter(contract_lines):
 
     assert {r.address for r in contract_addresses(contract_lines).collect()} == {"0xa", "0xb", "0xc", "0xd", "0x9"}
     assert "0xf" in {r.address for r in contract_addresses(contract_lines, min_width=4).collect()}
+
+
+def block_line(number, timestamp, miner="0x21", count="0"):
+    return f"{number},h,p,n,u,l,t,s,r,{miner},1,1,700,0x,10,5,{timestamp},{count},"
+
+
+def test_block_intervals_take_the_first_line_and_allow_negative_gaps(spark):
+    # Made-up blocks: number 20 appears twice (the earlier file wins), 30 is older than 20.
+    rows = [
+        ("b/export_date=2016-01-05/file-000-00001.csv", 1, block_line(10, 1451606400)),
+        ("b/export_date=2016-01-05/file-000-00001.csv", 2, block_line(20, 1451606500)),
+        ("b/export_date=2016-01-09/file-000-00002.csv", 1, block_line(20, 1451606900)),
+        ("b/export_date=2016-01-09/file-000-00002.csv", 2, block_line(30, 1451606450)),
+        ("b/export_date=2016-01-09/file-000-00002.csv", 3, block_line("x", 1451606460)),
+    ]
+    blocks = spark.createDataFrame(rows, "src_file string, line_no bigint, line string")
+    got = [tuple(r) for r in miners.average_block_interval_by_month(blocks).collect()]
+    assert got == [("2016-01", 2, (100 - 50) / 2)]
+
+
+def test_declared_and_found_transaction_counts(spark):
+    blocks = spark.createDataFrame(
+        [("b", 1, block_line(1, 1441065599, count="3")), ("b", 2, block_line(2, 1441065600, count="x")), ("b", 3, block_line(4, 1546214400, count="1"))],
+        "src_file string, line_no bigint, line string",
+    )
+    tx = lines_frame(spark, TX_LINES + [TX_LINES[1]])
+    got = {r.number: (r.declared_count, r.found_count, r.matches) for r in quality.block_transaction_count_check(blocks, tx).collect()}
+    assert got == {1: (3, 3, True), 2: (None, 2, None), 4: (1, 3, False)}
