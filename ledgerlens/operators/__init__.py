@@ -1,2 +1,2 @@
-"""Reusable DataFrame operators: ranking and top-k, exact percentiles, ordered neighbours,
-deduplication and iterative graph algorithms."""
+"""Reusable DataFrame operators: top-k and ranking, exact percentiles, the previous row and running
+maximum in a global order, and iterative graph algorithms."""
