@@ -115,7 +115,8 @@ def connected_components(links: DataFrame, max_iterations: int = 100) -> DataFra
 
     ``links`` has ``src`` and ``dst``; direction is ignored.  Each round every node takes the
     smallest label among itself and its neighbours, then jumps to its label's label, which halves
-    long chains; rounds repeat until no label changes.
+    long chains; rounds repeat until no label changes.  Each node carries its previous label
+    through the round, so detecting a change needs no join.
     """
     n_parts = _partitions(links)
     pairs = links.select("src", "dst").where(F.col("src") != F.col("dst"))
@@ -126,18 +127,17 @@ def connected_components(links: DataFrame, max_iterations: int = 100) -> DataFra
     labels = nodes.select("node", F.col("node").alias("label")).repartition(n_parts, "node").checkpoint(eager=True)
     for _ in range(max_iterations):
         offers = undirected.join(spread_state(labels, "node", hot), ["src", "salt"]).select(
-            F.col("dst").alias("node"), "label"
+            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("before")
         )
-        spread = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        own = labels.select("node", "label", F.col("label").alias("before"))
+        spread = offers.unionByName(own).groupBy("node").agg(F.min("label").alias("label"), F.max("before").alias("before"))
         jumped = (
             spread.join(spread.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")), "label", "left")
-            .select("node", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
+            .select("node", F.least("label", F.coalesce("label_of_label", "label")).alias("label"), "before")
             .checkpoint(eager=True)
         )
-        changed = jumped.join(labels.select("node", F.col("label").alias("before")), "node").where(
-            F.col("label") != F.col("before")
-        ).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
