@@ -110,37 +110,35 @@ def pagerank(
     return ranks.select("node", "rank")
 
 
-def connected_components(links: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Weakly connected components: ``node`` and ``component``, the smallest node of its component.
 
-    ``links`` has ``src`` and ``dst``; direction is ignored.  Each round every node takes the
-    smallest label among itself and its neighbours, then jumps to its label's label, which halves
-    long chains; rounds repeat until no label changes.  Each node carries its previous label
-    through the round, so detecting a change needs no join.
+    ``links`` has ``src`` and ``dst``; direction is ignored.  Each round links every node to the
+    smallest node it knows: first its larger neighbours, then its smaller ones.  Both steps keep
+    the components and bring nodes closer to their smallest one, so a chain takes a number of
+    rounds that grows with the logarithm of its length.  Rounds end only when every link leads
+    straight to the smallest node of a component.
     """
-    n_parts = _partitions(links)
-    pairs = links.select("src", "dst").where(F.col("src") != F.col("dst"))
-    both_ways = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    hot = hot_sources(both_ways, n_parts).checkpoint(eager=True)
-    undirected = salted_edges(both_ways, hot, n_parts)
-    nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).repartition(n_parts, "node").checkpoint(eager=True)
-    for _ in range(max_iterations):
-        offers = undirected.join(spread_state(labels, "node", hot), ["src", "salt"]).select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("before")
-        )
-        own = labels.select("node", "label", F.col("label").alias("before"))
-        spread = offers.unionByName(own).groupBy("node").agg(F.min("label").alias("label"), F.max("before").alias("before"))
-        jumped = (
-            spread.join(spread.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")), "label", "left")
-            .select("node", F.least("label", F.coalesce("label_of_label", "label")).alias("label"), "before")
-            .checkpoint(eager=True)
-        )
-        changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
+    ends = links.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    larger, smaller = F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
+    current = ends.select(larger, smaller).distinct().checkpoint(eager=True)
+    nodes = current.select(F.explode(F.array("high", "low")).alias("node")).distinct()
+    current = current.where("high != low")
+    state = None
+    while True:
+        both = current.union(current.select(F.col("low"), F.col("high"))).toDF("node", "other")
+        smallest = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
+        raised = both.where("other > node").join(smallest, "node").select(F.col("other").alias("high"), F.col("least").alias("low"))
+        raised = raised.distinct().checkpoint(eager=True)
+        lowest = raised.groupBy("high").agg(F.min("low").alias("least"))
+        moved = raised.join(lowest, "high").where("low != least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+        current = moved.union(lowest.select("high", "least")).distinct().checkpoint(eager=True)
+        before, state = state, current.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    return nodes.join(current.select(F.col("high").alias("node"), "low"), "node", "left").select(
+        "node", F.coalesce("low", "node").alias("component")
+    )
 
 
 def reach_within(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
