@@ -53,8 +53,10 @@ def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _unshared(places: DataFrame, by: str, name: str) -> DataFrame:
     """Per text, the places whose ``by`` stands nowhere else."""
-    single = places.groupBy(by).agg(F.count("*").alias("n"), F.min(F.struct("text_key", "place")).alias("at")).where("n = 1")
-    return single.groupBy("at.text_key").agg(F.collect_list("at.place").alias(name))
+    # of a single row, the exclusive or is the value itself; it needs no more than a number per group
+    own = [F.bit_xor(c).alias(c) for c in ("text_key", "place")]
+    single = places.groupBy(by).agg(F.count("*").alias("n"), *own).where("n = 1")
+    return single.groupBy("text_key").agg(F.collect_list("place").alias(name))
 
 
 def _shared_windows(part: pa.RecordBatch, length: int):
