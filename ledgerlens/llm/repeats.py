@@ -55,7 +55,8 @@ def _unshared(places: DataFrame, by: str, name: str) -> DataFrame:
     """Per text, the places whose ``by`` stands nowhere else."""
     # of a single row, the exclusive or is the value itself; it needs no more than a number per group
     own = [F.bit_xor(c).alias(c) for c in ("text_key", "place")]
-    single = places.groupBy(by).agg(F.count("*").alias("n"), *own).where("n = 1")
+    # the count stands last: next to other small numbers it takes almost no room in the shuffle
+    single = places.groupBy(by).agg(*own, F.count("*").alias("n")).where("n = 1")
     return single.groupBy("text_key").agg(F.collect_list("place").alias(name))
 
 
