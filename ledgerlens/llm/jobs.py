@@ -55,8 +55,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is toxic, and the decision at one half."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    labels = _table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(documents.join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(documents, _table(spark, folder, "labels").where(~held_out()))
     scored = toxicity.score_toxicity(documents, model, name="score")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -204,16 +204,18 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
 
 
 def calibrate(model: LanguageModel, sample: DataFrame) -> None:
-    """Sets rejection limits that the texts of ``sample`` stay under with a margin of a quarter.
+    """Sets each language's rejection limit halfway between the highest cross-entropy of its texts in
+    ``sample`` and that of letters drawn at random.
 
     Long texts, of 200 letters or more, set the limit; shorter ones may exceed it by their spread.
     """
+    random_letters = -float(model.unseen.min())
     scored = identify(sample, model).where("letters > 0").withColumn("long", F.col("letters") >= 200)
     highest = F.max(F.when(F.col("long"), F.col("cross_entropy")))
     rows = scored.groupBy("language_found").agg(highest.alias("top"), F.avg("cross_entropy").alias("mean")).collect()
     for row in rows:
         k = model.languages.index(row.language_found)
-        model.limits[k] = 1.25 * (row.top or row.mean * 1.5)
+        model.limits[k] = max(row.top or 0.0, row.mean, (max(row.top or 0.0, row.mean) + random_letters) / 2)
         model.spreads[k] = 4.0 * row.mean
 
 

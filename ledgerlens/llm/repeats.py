@@ -51,12 +51,12 @@ def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(column)), lengths), column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def _unshared(places: DataFrame, by: str, name: str) -> DataFrame:
-    """Per text, the places whose ``by`` stands nowhere else."""
+def _unshared(places: DataFrame, name: str) -> DataFrame:
+    """Per text, the places whose ``node`` stands nowhere else; a row counts ``weight`` times."""
     # of a single row, the exclusive or is the value itself; it needs no more than a number per group
     own = [F.bit_xor(c).alias(c) for c in ("text_key", "place")]
     # the count stands last: next to other small numbers it takes almost no room in the shuffle
-    single = places.groupBy(by).agg(*own, F.count("*").alias("n")).where("n = 1")
+    single = places.groupBy("node").agg(*own, F.sum("weight").alias("n")).where("n = 1")
     return single.groupBy("text_key").agg(F.collect_list("place").alias(name))
 
 
@@ -74,7 +74,7 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     outside every window of ``length`` words that also starts anywhere else, joined by one space."""
     if length <= PREFIX:
         raise ValueError(f"length must exceed {PREFIX} words")
-    texts = documents.select(F.xxhash64(doc_id, text).alias("text_key"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    texts = documents.select(F.xxhash64(text).alias("text_key"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def anchors(batches):
         for batch in batches:
@@ -89,7 +89,8 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
         for batch in batches:
             for part in slices(batch, "text"):
                 words, starts, text_no, hashes = _shared_windows(part, length)
-                yield _places(part, window_hashes(hashes, length)[starts], text_no, starts - words.first[text_no])
+                found = _places(part, window_hashes(hashes, length)[starts], text_no, starts - words.first[text_no])
+                yield found.append_column("weight", part.column("weight").take(pa.array(text_no)))
 
     def cut(batches):
         for batch in batches:
@@ -108,12 +109,13 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
                 )
 
     place = "node long, text_key long, place int"
-    single_anchors = _unshared(texts.select("text_key", "text").mapInArrow(anchors, place), "node", "single_anchors")
-    single_anchors = single_anchors.checkpoint(eager=True)
-    anchored = texts.join(single_anchors, "text_key", "left")
-    windows = anchored.select("text_key", "text", "single_anchors").mapInArrow(deep, place)
-    single_windows = _unshared(windows, "node", "single_windows").checkpoint(eager=True)
-    marked = anchored.join(single_windows, "text_key", "left").select("doc_id", "text", "single_anchors", "single_windows")
+    found = texts.select("text_key", "text").mapInArrow(anchors, place).withColumn("weight", F.lit(1))
+    single_anchors = _unshared(found, "single_anchors").checkpoint(eager=True)
+    # equal texts are read once below; twice the weight says that all their windows repeat
+    distinct = texts.groupBy("text_key").agg(F.first("text").alias("text"), F.least(F.count("*"), F.lit(2)).cast("int").alias("weight"))
+    windows = distinct.join(single_anchors, "text_key", "left").mapInArrow(deep, f"{place}, weight int")
+    single_windows = _unshared(windows, "single_windows").checkpoint(eager=True)
+    marked = texts.join(single_anchors, "text_key", "left").join(single_windows, "text_key", "left").select("doc_id", "text", "single_anchors", "single_windows")
     schema = f"doc_id {documents.schema[doc_id].dataType.simpleString()}, n_words long, n_removed long, kept string"
     return marked.mapInArrow(cut, schema)
 

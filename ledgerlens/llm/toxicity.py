@@ -38,7 +38,7 @@ class ToxicityModel:
     toxic: bytes
     ordinary: bytes
     probability: np.ndarray
-    window_bytes: int = 64
+    window_bytes: int = 128
 
     def __getstate__(self):
         return {k: v for k, v in self.__dict__.items() if k != "_compressors"}
@@ -94,43 +94,42 @@ def _parts(word: str) -> set[str]:
 def toxic_fragments(toxic: list[str], ordinary: list[str], most: int = 400, ratio: float = 20.0) -> list[str]:
     """Word parts typical of ``toxic`` texts, most telling first.
 
-    A part qualifies if its share of toxic texts is ``ratio`` times its share of ordinary ones and
-    it occurs in at least three toxic texts and half a hundredth of them.  Parts are taken
-    greedily: words that a part explains no longer count for the others, so endings that merely
-    follow a telling stem are left out.  Each part grows to what nine tenths of its words share.
+    A part qualifies if its share of toxic texts is ``ratio`` times its share of ordinary ones.  Parts
+    are taken greedily.  Words that a part explains no longer count for others, so endings that merely
+    follow a telling stem are left out; and texts count half as much for each part already taken
+    from them, so the other words of widely copied toxic texts are left out too.  Parts stop at a weight
+    of three texts and half a hundredth of all.  Each part grows to what nine tenths of its words share.
     """
-    words: Counter[str] = Counter()
-    in_toxic: Counter[str] = Counter()
+    places: dict[str, set[int]] = defaultdict(set)
     in_ordinary: Counter[str] = Counter()
-    for text in toxic:
-        found = set(_WORD.findall(text.lower()))
-        words.update(found)
-        in_toxic.update(set().union(*map(_parts, found)))
+    for i, text in enumerate(toxic):
+        for word in _WORD.findall(text.lower()):
+            places[word].add(i)
     for text in ordinary:
         in_ordinary.update(set().union(*map(_parts, set(_WORD.findall(text.lower())))))
-    least = max(3, 0.005 * len(toxic))
-    telling = {
-        p for p, n in in_toxic.items() if n >= least and n / len(toxic) >= ratio * (in_ordinary[p] + 0.5) / max(len(ordinary), 1)
-    }
     holders: dict[str, set[str]] = defaultdict(set)
-    for word in words:
-        for part in _parts(word) & telling:
+    for word in places:
+        for part in _parts(word):
             holders[part].add(word)
-    weight = {part: sum(words[w] for w in held) for part, held in holders.items()}
+    least = max(3, 0.005 * len(toxic))
+    telling = {}
+    for part, held in holders.items():
+        count = len(set().union(*(places[w] for w in held))) if sum(len(places[w]) for w in held) >= least else 0
+        if count >= least and count / len(toxic) >= ratio * (in_ordinary[part] + 0.5) / max(len(ordinary), 1):
+            telling[part] = held
+    weight = np.ones(len(toxic))
     fragments: list[str] = []
-    while weight and len(fragments) < most:
-        # the earliest part of a word goes first among equals: stems stand before endings
-        part = max(weight, key=lambda p: (weight[p], p[0] == " ", p))
-        held = holders[part]
-        if weight[part] < least:
+    while len(fragments) < most:
+        texts = {part: set().union(*(places[w] for w in held)) for part, held in telling.items() if held}
+        worth = {part: float(weight[list(found)].sum()) for part, found in texts.items()}
+        # among equals the part at the start of a word goes first: stems stand before endings
+        part = max(worth, key=lambda p: (worth[p], p[0] == " ", p), default="")
+        if not part or worth[part] < least:
             break
-        fragments.append(_extended(part, {w: words[w] for w in held}))
-        for word in list(held):
-            for other in _parts(word) & weight.keys():
-                holders[other].discard(word)
-                weight[other] -= words[word]
-                if not holders[other]:
-                    del weight[other]
+        held = set(telling[part])
+        fragments.append(_extended(part, {w: len(places[w]) for w in held}))
+        weight[list(texts[part])] /= 2
+        telling = {p: h - held for p, h in telling.items() if worth.get(p, 0) >= least}
     return fragments
 
 
@@ -150,21 +149,24 @@ def _extended(part: str, held: dict[str, int]) -> str:
 
 
 def fit_toxicity(
-    labelled: DataFrame, text: str = "text", label: str = "toxic", max_toxic: int = 2_000, max_ordinary: int = 6_000
+    documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
+    max_toxic: int = 2_000, max_ordinary: int = 6_000,
 ) -> ToxicityModel:
-    """Trains the dictionaries and the calibration on a sample of ``labelled`` rows.
+    """Trains the dictionaries and the calibration on labelled ``documents``.
 
-    The sample holds about ``max_toxic`` and ``max_ordinary`` whole texts, chosen by a hash of the
-    text; this bounds what reaches the driver.  A quarter of it only calibrates.
+    ``labels`` has a row per labelled id.  About ``max_toxic`` and ``max_ordinary`` of them are chosen
+    by a hash of the id, with their whole texts; this bounds what is broadcast and what reaches the
+    driver.  A quarter of the sample only calibrates.
     """
-    rows = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic"))
+    rows = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("toxic"))
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     steps = 1_000_000
-    chance = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(steps))
+    chance = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(steps))
     limits = {k: int(steps * min(1.0, most / max(sizes.get(k, 0), 1))) for k, most in ((1, max_toxic), (0, max_ordinary))}
-    chosen = F.when(F.col("toxic") == 1, chance < limits[1]).otherwise(chance < limits[0])
-    part = F.pmod(F.xxhash64("text", F.lit(2)), F.lit(4)) > 0
-    sample = rows.where(chosen).select("text", "toxic", part.alias("fit")).toArrow().to_pylist()
+    chosen = rows.where(F.when(F.col("toxic") == 1, chance < limits[1]).otherwise(chance < limits[0]))
+    joined = documents.where(F.col(text).isNotNull()).join(F.broadcast(chosen), documents[doc_id] == chosen["id"])
+    part = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(4)) > 0
+    sample = joined.select(F.col(text).alias("text"), "toxic", part.alias("fit")).toArrow().to_pylist()
     fitted = [r for r in sample if r["fit"]]
     toxic, ordinary = ([r["text"] for r in fitted if r["toxic"] == k] for k in (1, 0))
     fragments = toxic_fragments(toxic, ordinary)
