@@ -115,7 +115,9 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     distinct = texts.groupBy("text_key").agg(F.first("text").alias("text"), F.least(F.count("*"), F.lit(2)).cast("int").alias("weight"))
     windows = distinct.join(single_anchors, "text_key", "left").mapInArrow(deep, f"{place}, weight int")
     single_windows = _unshared(windows, "single_windows").checkpoint(eager=True)
-    marked = texts.join(single_anchors, "text_key", "left").join(single_windows, "text_key", "left").select("doc_id", "text", "single_anchors", "single_windows")
+    # one join with the texts, so that Spark can split a text with very many copies over several tasks
+    places = single_anchors.join(single_windows, "text_key", "full")
+    marked = texts.join(places, "text_key", "left").select("doc_id", "text", "single_anchors", "single_windows")
     schema = f"doc_id {documents.schema[doc_id].dataType.simpleString()}, n_words long, n_removed long, kept string"
     return marked.mapInArrow(cut, schema)
 
