@@ -20,6 +20,8 @@ from pyspark.sql.window import Window
 
 #: Exponents tried at once; each round narrows the interval by this factor.
 _TRIED = 16
+#: Sources up to which their weights are sent to every executor.
+MOST_BROADCAST = 100_000
 
 
 def word_count(text: str = "text") -> Column:
@@ -80,6 +82,9 @@ def mix_sources(
     plan = source_weights(sizes, budget, entropy, max_passes).select(
         F.col("source").alias("name"), "passes", F.ceil(F.col("tokens") / block_tokens).alias("blocks")
     )
+    # a short list of sources meets the documents without moving them, hot sources included
+    plan = plan.checkpoint(eager=True)
+    plan = F.broadcast(plan) if plan.count() <= MOST_BROADCAST else plan
     drawn = rows.join(plan, F.col("source").eqNullSafe(F.col("name"))).select(
         "document", "source", "tokens", "chance", "passes", F.pmod("chance", "blocks").alias("mix_block"),
         F.explode(F.sequence(F.lit(1), F.ceil("passes").cast("int"))).alias("mix_pass"),
