@@ -14,12 +14,21 @@ LINES_SCHEMA = StructType(
 )
 
 
+#: Files of any age are read: exports may arrive long after newer ones.
+MAX_FILE_AGE = "36500d"
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw table ``<root>/<name>.parquet`` read as a stream of lines."""
-    reader = spark.readStream.schema(LINES_SCHEMA).option("pathGlobFilter", f"{name}.parquet")
+    """The raw table ``<root>/<name>.parquet`` read as a stream of lines, stored as a
+    single file or as a folder of part files."""
+    reader = spark.readStream.schema(LINES_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return reader.parquet(f"{root}/{name}.parquet")
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def stream_landing(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -28,5 +37,6 @@ def stream_landing(spark: SparkSession, folder: str, max_files_per_trigger: int
         spark.readStream.schema(LINES_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(folder)
     )
