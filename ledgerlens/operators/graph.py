@@ -57,7 +57,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-6,
-    max_iterations: int = 200,
 ) -> DataFrame:
     """PageRank of every node of a weighted directed graph; ranks sum to 1.
 
@@ -69,6 +68,7 @@ def pagerank(
     twice (its flows and its old ranks), so a plan that is not cut each round doubles in size.
     """
     n_parts = _partitions(edges)
+    edges = edges.checkpoint(eager=True)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     shares = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("share"))
     hot = hot_sources(shares, n_parts).checkpoint(eager=True)
@@ -85,7 +85,7 @@ def pagerank(
         return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = nodes.select("node", "dangling", F.lit(1.0 / count).alias("rank")).repartition(n_parts, "node").checkpoint(eager=True)
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iterations):
+    while True:
         flows = links.join(spread_state(ranks.select("node", "rank"), "node", hot), ["src", "salt"]).select(
             F.col("dst").alias("node"), (F.col("rank") * F.col("share")).alias("flow"),
             F.lit(None).cast("double").alias("old"), F.lit(None).cast("boolean").alias("dangling"),
@@ -105,7 +105,7 @@ def pagerank(
         ).first()
         ranks = updated.select("node", "dangling", "rank")
         dangling_mass = stats["mass"] or 0.0
-        if stats["change"] is not None and stats["change"] < tolerance:
+        if stats["change"] is None or stats["change"] < tolerance:
             break
     return ranks.select("node", "rank")
 

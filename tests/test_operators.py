@@ -77,6 +77,12 @@ def test_connected_components_match_union_find(spark):
     assert got == expected
 
 
+def test_a_long_shuffled_chain_is_one_component(spark):
+    names = [f"n{i * 7919 % 2000:04d}" for i in range(2000)]
+    got = connected_components(spark.createDataFrame(list(zip(names, names[1:])), "src string, dst string"))
+    assert [tuple(r) for r in got.groupBy("component").count().collect()] == [("n0000", 2000)]
+
+
 def test_reach_within_matches_breadth_first_search(spark):
     edges = [(u, v) for u, v, _ in random_edges(seed=11, nodes=50, edges=70)]
     sources = ["a03", "a07", "lonely"]
