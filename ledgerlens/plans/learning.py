@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import HashingTF, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import month_key, month_key_label, utc_day
@@ -43,7 +43,8 @@ def fit_erc20_model(selectors: DataFrame) -> PipelineModel:
     training = selectors.where(F.col("label").isNotNull()).withColumn("y", F.col("label").cast("double"))
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="selectors", outputCol="features", binary=True),
+            # a bit per selector out of 2**20 places; every selector counts, however many there are
+            HashingTF(inputCol="selectors", outputCol="features", binary=True, numFeatures=1 << 20),
             LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, maxIter=100),
         ]
     )
@@ -70,6 +71,11 @@ def erc20_contract_classifier(contract_lines: DataFrame, model_path: str | None
     return score_contracts(model, data)
 
 
+def _signed_log(value: Column) -> Column:
+    """log1p of the size with the sign kept: malformed lines can make totals negative."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def address_features(tx_lines: DataFrame, contract_lines: DataFrame) -> DataFrame:
     """Behaviour features per address: log counts and values in each direction, activity span,
     mean gas supplied and share of sent lines going to contracts."""
@@ -85,8 +91,8 @@ def address_features(tx_lines: DataFrame, contract_lines: DataFrame) -> DataFram
         "address",
         F.log1p("sent_count").alias("log_sent"),
         F.log1p("received_count").alias("log_received"),
-        F.log1p(F.col("sent_wei").cast("double") / 1e18).alias("log_sent_ether"),
-        F.log1p(F.col("received_wei").cast("double") / 1e18).alias("log_received_ether"),
+        _signed_log(F.col("sent_wei").cast("double") / 1e18).alias("log_sent_ether"),
+        _signed_log(F.col("received_wei").cast("double") / 1e18).alias("log_received_ether"),
         F.log1p(((F.col("last_seen") - F.col("first_seen")) / 86400.0)).alias("log_active_days"),
         F.log1p(F.coalesce("mean_gas", F.lit(0.0))).alias("log_mean_gas"),
         F.log1p(F.coalesce("counterparties", F.lit(0)).cast("double")).alias("log_counterparties"),
@@ -100,13 +106,14 @@ FEATURES = [
 ]
 
 
-def scam_address_classifier(tx_lines: DataFrame, contract_lines: DataFrame, scam_json: DataFrame) -> DataFrame:
+def scam_address_classifier(tx_lines: DataFrame, scam_json: DataFrame) -> DataFrame:
     """Scam likelihood of every address from its transaction behaviour.
 
     Listed scam addresses (trimmed, lower-cased) are the positives and all other addresses the
     negatives, weighted so both classes count equally; ``listed`` tells which addresses were known.
     """
-    features = address_features(tx_lines, contract_lines).withColumn("key", normalise_address(F.col("address")))
+    # no contract list is read: the feature that tells contracts apart is left out
+    features = address_features(tx_lines, tx_lines.where(F.lit(False))).withColumn("key", normalise_address(F.col("address")))
     listed = scam_addresses(parse_scam_reports(scam_json)).select(F.col("address").alias("key")).distinct()
     labelled = features.join(F.broadcast(listed.withColumn("listed", F.lit(1.0))), "key", "left").withColumn(
         "y", F.coalesce("listed", F.lit(0.0))
@@ -118,7 +125,7 @@ def scam_address_classifier(tx_lines: DataFrame, contract_lines: DataFrame, scam
     weighted = labelled.withColumn("w", F.when(F.col("y") == 1.0, weight_pos).otherwise(weight_neg))
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw"),
+            VectorAssembler(inputCols=[f for f in FEATURES if f != "contract"], outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
             LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", regParam=0.01, maxIter=100),
         ]
@@ -161,14 +168,14 @@ def gas_price_forecast(tx_lines: DataFrame, lags: int = 4) -> DataFrame:
     fitted over the weekly history, one row per week, and applied to the latest weeks to forecast
     the week after the last observed one.  The series is bounded by the calendar.
     """
-    series = weekly_gas_price_series(tx_lines).withColumn("log_price", F.log1p("avg_gas_price_gwei"))
+    series = weekly_gas_price_series(tx_lines).withColumn("log_price", F.log1p("avg_gas_price_gwei")).checkpoint(eager=True)
     last = series.agg(F.max("week_start").alias("last")).select(F.date_add("last", 7).alias("week_start"))
     extended = series.unionByName(last.select("week_start", F.lit(None).cast("double").alias("avg_gas_price_gwei"), F.lit(None).cast("double").alias("log_price")))
-    order = Window.orderBy("week_start")
+    order = Window.orderBy(F.floor(F.unix_date("week_start") / 7))
     lagged = extended
     for i in range(1, lags + 1):
-        lagged = lagged.withColumn(f"lag{i}", F.lag("log_price", i).over(order))
-    usable = lagged.where(F.col(f"lag{lags}").isNotNull() & F.col("lag1").isNotNull())
+        lagged = lagged.withColumn(f"lag{i}", F.first("log_price").over(order.rangeBetween(-i, -i)))
+    usable = lagged.dropna(subset=[f"lag{i}" for i in range(1, lags + 1)])
     assembler = VectorAssembler(inputCols=[f"lag{i}" for i in range(1, lags + 1)], outputCol="features", handleInvalid="skip")
     training = assembler.transform(usable.where(F.col("log_price").isNotNull()))
     model = LinearRegression(featuresCol="features", labelCol="log_price", regParam=0.01).fit(training)

@@ -38,7 +38,7 @@ def test_saved_erc20_model_scores_new_contracts_the_same(spark):
 def test_scam_scores_clusters_forecast_and_anomalies_are_well_formed(spark):
     root = data_dir("sf0.01")
     tx, contracts, scams = (read_table(spark, root, t) for t in ("tx_lines", "contract_lines", "scam_json"))
-    scores = learning.scam_address_classifier(tx, contracts, scams)
+    scores = learning.scam_address_classifier(tx, scams)
     stats = scores.agg(F.min("score"), F.max("score"), F.count(F.lit(1)), F.sum(F.col("listed").cast("int"))).first()
     assert 0.0 <= stats[0] <= stats[1] <= 1.0 and stats[2] > 0 and stats[3] > 0
     listed_mean = scores.where("listed").agg(F.avg("score")).first()[0]
