@@ -221,13 +221,14 @@ def block_transaction_count_check(block_lines: DataFrame, tx_lines: DataFrame) -
     )
 
 
-EXPORT_DATE = r"(?:^|/)export_date=([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)"
+EXPORT_DATE = r"(?:^|/)export_date=([0-9]{4}-[0-9]{2}-[0-9]{2})(?=/|$)"
 
 
 def export_date(src_file) -> "F.Column":
-    """The date of the first ``export_date=YYYY-MM-DD`` path component, NULL if none or invalid."""
-    text = F.regexp_extract(src_file, EXPORT_DATE, 1)
-    return F.when(text != "", F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
+    """The date of the first ``export_date=YYYY-MM-DD`` path component with a valid date, or NULL."""
+    texts = F.regexp_extract_all(src_file, F.lit(EXPORT_DATE), F.lit(1))
+    dates = F.transform(texts, lambda t: F.try_to_timestamp(t, F.lit("yyyy-MM-dd")).cast("date"))
+    return F.try_element_at(F.array_compact(dates), F.lit(1))
 
 
 def export_lag_histogram(tx_lines: DataFrame) -> DataFrame:
