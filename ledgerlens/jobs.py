@@ -41,13 +41,23 @@ def _scams(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "scam_json")
 
 
+def _saved(spark: SparkSession, name: str, report: DataFrame, order: list[str | Column], listing=None) -> DataFrame:
+    """Stores a finished report of bounded size, writes its saved file (and its ``listing``) from that,
+    and returns the stored rows in ``order``."""
+    stored = _stored(spark, report, f"{name}_rows")
+    write_text_report(exports.saved_layout(name, stored), run_folder(output_root(spark), name, run_stamp()))
+    if listing:
+        write_text_report(listing(stored), run_folder(output_root(spark), f"{name}_listing", run_stamp()))
+    return stored.orderBy(*order)
+
+
 # Transaction volume over time.
 def monthly_transaction_count(spark: SparkSession, root: str) -> DataFrame:
-    return volume.monthly_transaction_count(_tx(spark, root))
+    return _saved(spark, "monthly_transaction_count", volume.monthly_transaction_count(_tx(spark, root)), ["month"])
 
 
 def monthly_average_value(spark: SparkSession, root: str) -> DataFrame:
-    return volume.monthly_average_value(_tx(spark, root))
+    return _saved(spark, "monthly_average_value", volume.monthly_average_value(_tx(spark, root)), ["month"])
 
 
 def daily_transaction_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +106,7 @@ def approx_distinct_senders_by_month(spark: SparkSession, root: str) -> DataFram
 
 # Contracts.
 def top_contracts_by_value(spark: SparkSession, root: str) -> DataFrame:
-    return contracts.top_contracts_by_value(_tx(spark, root), _contracts(spark, root))
+    return _saved(spark, "top_contracts_by_value", contracts.top_contracts_by_value(_tx(spark, root), _contracts(spark, root)), [F.desc("total_wei"), "address"])
 
 
 def ranked_top_contracts(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +147,7 @@ def duplicate_bytecode_groups(spark: SparkSession, root: str) -> DataFrame:
 
 # Miners and blocks.
 def top_miners_by_size(spark: SparkSession, root: str) -> DataFrame:
-    return miners.top_miners_by_size(_blocks(spark, root))
+    return _saved(spark, "top_miners_by_size", miners.top_miners_by_size(_blocks(spark, root)), [F.desc("total_size"), "miner"])
 
 
 def ranked_top_miners(spark: SparkSession, root: str) -> DataFrame:
@@ -174,11 +184,12 @@ def average_block_interval_by_month(spark: SparkSession, root: str) -> DataFrame
 
 # Gas.
 def weekly_average_gas_price(spark: SparkSession, root: str) -> DataFrame:
-    return gas.weekly_average_gas_price(_tx(spark, root))
+    return _saved(spark, "weekly_average_gas_price", gas.weekly_average_gas_price(_tx(spark, root)), ["month_week"], exports.gas_price_listing)
 
 
 def weekly_gas_by_recipient_type(spark: SparkSession, root: str) -> DataFrame:
-    return gas.weekly_gas_by_recipient_type(_tx(spark, root), _contracts(spark, root))
+    report = gas.weekly_gas_by_recipient_type(_tx(spark, root), _contracts(spark, root))
+    return _saved(spark, "weekly_gas_by_recipient_type", report, ["month_week", "recipient_type"], exports.gas_by_type_listing)
 
 
 def monthly_average_gas_price(spark: SparkSession, root: str) -> DataFrame:
@@ -194,7 +205,7 @@ def approx_gas_price_quantiles_by_week(spark: SparkSession, root: str) -> DataFr
 
 
 # Ingest and data quality.  Jobs that build a table write it to a new folder and return what
-# they read back from it.
+# they read back from it.  Each ingest also writes the table of the lines it leaves out.
 def _stored(spark: SparkSession, df: DataFrame, name: str, partitions: dict[str, Column] | None = None) -> DataFrame:
     path = run_folder(output_root(spark), name, run_stamp())
     columns = df.columns
@@ -208,6 +219,7 @@ def _stored(spark: SparkSession, df: DataFrame, name: str, partitions: dict[str,
 def ingest_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The typed transaction table, stored partitioned by ``block_month``, the UTC 'yyyy-MM' of
     block time ('none' when the time is not valid), so a filter on it reads only those months."""
+    reject_transaction_lines(spark, root)
     typed = quality.ingest_transactions(_tx(spark, root))
     seconds = in_timestamp_range(F.col("block_timestamp"))
     block_month = F.coalesce(month_label(utc_day(seconds)), F.lit("none"))
@@ -215,10 +227,12 @@ def ingest_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_blocks(spark: SparkSession, root: str) -> DataFrame:
+    reject_block_lines(spark, root)
     return _stored(spark, quality.ingest_blocks(_blocks(spark, root)), "blocks")
 
 
 def ingest_contracts(spark: SparkSession, root: str) -> DataFrame:
+    reject_contract_lines(spark, root)
     return _stored(spark, quality.ingest_contracts(_contracts(spark, root)), "contracts")
 
 
@@ -387,7 +401,7 @@ def erc20_contract_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scam_address_classifier(spark: SparkSession, root: str) -> DataFrame:
-    return learning.scam_address_classifier(_tx(spark, root), _contracts(spark, root), _scams(spark, root))
+    return learning.scam_address_classifier(_tx(spark, root), _scams(spark, root))
 
 
 def address_behaviour_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ def write_single_text(df: DataFrame, path: str, column: str) -> str:
 
 def write_lines(df: DataFrame, path: str) -> str:
     """Write ``(line_no, text)`` rows in line order as one text file in a new folder."""
-    df.orderBy("line_no").select("text").coalesce(1).write.mode("errorifexists").text(path)
+    df.repartition(1).sortWithinPartitions("line_no").select("text").write.mode("errorifexists").text(path)
     return path
 
 

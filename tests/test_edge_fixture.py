@@ -98,14 +98,33 @@ def test_plain_contract_join_lists_a_duplicated_contract_twice(tx, contract_line
     assert rows == ["0xa", "0xb", "0xb", "0xc", "0xd"]
 
 
-def test_original_caps_cut_saved_files(tx, blocks, contract_lines):
+def test_whole_runs_keep_every_week(spark, blocks, contract_lines):
     import json
 
     from ledgerlens.plans import exports
 
-    files = exports.original_report_files(tx, blocks, contract_lines, original_caps=True)
-    assert len(json.loads(files["monthly_transaction_count"].first().json)) == 4
-    assert json.loads(files["weekly_gas_by_recipient_type"].first().json)[0] == ["2015-08 W35", ["Contract", 60000.0]]
+    week, start = 7 * 86400, 1438905600
+    lines = [TX_LINES[0]] + [f"w{i},0,h,1,0,0x1,0xa,1,21000,1000000000,0x,{start + i * week},,," for i in range(150)]
+    many = spark.createDataFrame([("f", i + 1, line) for i, line in enumerate(lines)], "src_file string, line_no bigint, line string")
+    report = spark.range(215).selectExpr("format_string('%04d', id) AS month_week", "id AS avg_gas_price_gwei")
+    assert len(json.loads(exports.saved_layout("weekly_average_gas_price", report).first().json)) == 215
+    files = exports.original_report_files(many, blocks, contract_lines)
+    assert len(json.loads(files["weekly_average_gas_price"].first().json)) == 150
+
+
+def test_a_report_job_writes_its_saved_file(spark, tx, tmp_path):
+    import json
+
+    from ledgerlens import jobs
+
+    tx.write.parquet(f"{tmp_path}/tx_lines.parquet")
+    spark.conf.set("ledgerlens.output.dir", f"{tmp_path}/reports")
+    try:
+        rows = [list(r) for r in jobs.monthly_transaction_count(spark, str(tmp_path)).collect()]
+    finally:
+        spark.conf.unset("ledgerlens.output.dir")
+    [folder] = [p for p in (tmp_path / "reports").iterdir() if "_rows_" not in p.name]
+    assert json.loads(spark.read.text(str(folder)).first().value) == rows
 
 
 def test_missing_lines_are_rejected_for_width(spark):
