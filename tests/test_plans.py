@@ -20,6 +20,12 @@ REPORTS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def reports_before_saving(monkeypatch):
+    """Lets jobs that save their report return it as computed instead of as read back."""
+    monkeypatch.setattr(jobs, "_saved", lambda spark, name, report, *rest: report)
+
+
 def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
