@@ -164,9 +164,10 @@ def weekly_gas_price_series(tx_lines: DataFrame) -> DataFrame:
 def gas_price_forecast(tx_lines: DataFrame, lags: int = 4) -> DataFrame:
     """Fitted and next-week forecasts of mean gas price from the previous ``lags`` weeks.
 
-    A linear regression on log prices of the preceding weeks (gaps carried as missing weeks) is
-    fitted over the weekly history, one row per week, and applied to the latest weeks to forecast
-    the week after the last observed one.  The series is bounded by the calendar.
+    A linear regression on log prices of the preceding weeks is fitted over the weekly history, one
+    row per week, and applied to the latest weeks to forecast the week after the last observed one.
+    A week without transactions has the price of the last week before it.  The series is bounded by
+    the calendar.
     """
     series = weekly_gas_price_series(tx_lines).withColumn("log_price", F.log1p("avg_gas_price_gwei")).checkpoint(eager=True)
     last = series.agg(F.max("week_start").alias("last")).select(F.date_add("last", 7).alias("week_start"))
@@ -174,7 +175,7 @@ def gas_price_forecast(tx_lines: DataFrame, lags: int = 4) -> DataFrame:
     order = Window.orderBy(F.floor(F.unix_date("week_start") / 7))
     lagged = extended
     for i in range(1, lags + 1):
-        lagged = lagged.withColumn(f"lag{i}", F.first("log_price").over(order.rangeBetween(-i, -i)))
+        lagged = lagged.withColumn(f"lag{i}", F.last("log_price", ignorenulls=True).over(order.rangeBetween(Window.unboundedPreceding, -i)))
     usable = lagged.dropna(subset=[f"lag{i}" for i in range(1, lags + 1)])
     assembler = VectorAssembler(inputCols=[f"lag{i}" for i in range(1, lags + 1)], outputCol="features", handleInvalid="skip")
     training = assembler.transform(usable.where(F.col("log_price").isNotNull()))
