@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import month_label, utc_day
 from ledgerlens.functions.pieces import in_timestamp_range
-from ledgerlens.plans import addresses, contracts, exports, gas, graph, learning, miners, quality, scams, volume
+from ledgerlens.plans import addresses, contracts, exports, gas, graph, learning, miners, outcomes, quality, scams, volume
 from ledgerlens.plans.exports import write_text_report
 from ledgerlens.session import fresh_folder, output_root
 from ledgerlens.sinks.files import run_folder, run_stamp, write_table
 from ledgerlens.sinks.layouts import numbered_lines
 from ledgerlens.sources.lines import read_table
+from ledgerlens.sources.receipts import current_receipts, reject_receipt_lines
 from ledgerlens.sources.scams import parse_scam_reports
+from ledgerlens.sources.text_exports import read_export_files
 from ledgerlens.streaming import jobs as streaming
 from ledgerlens.streaming.sources import stream_table
 
@@ -41,6 +43,15 @@ def _scams(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "scam_json")
 
 
+def _receipts(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "receipt_lines")
+
+
+def _transactions(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """One row per transaction hash with the named columns of its first arrival."""
+    return quality.dedupe_transactions(_tx(spark, root), columns).select("hash", *columns)
+
+
 def _saved(spark: SparkSession, name: str, report: DataFrame, order: list[str | Column], listing=None) -> DataFrame:
     """Stores a finished report of bounded size, writes its saved file (and its ``listing``) from that,
     and returns the stored rows in ``order``."""
@@ -216,14 +227,16 @@ def _stored(spark: SparkSession, df: DataFrame, name: str, partitions: dict[str,
     return spark.read.parquet(path).select(*columns)
 
 
+def _block_month() -> Column:
+    return F.coalesce(month_label(utc_day(in_timestamp_range(F.col("block_timestamp")))), F.lit("none"))
+
+
 def ingest_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The typed transaction table, stored partitioned by ``block_month``, the UTC 'yyyy-MM' of
     block time ('none' when the time is not valid), so a filter on it reads only those months."""
     reject_transaction_lines(spark, root)
     typed = quality.ingest_transactions(_tx(spark, root))
-    seconds = in_timestamp_range(F.col("block_timestamp"))
-    block_month = F.coalesce(month_label(utc_day(seconds)), F.lit("none"))
-    return _stored(spark, typed, "transactions", {"block_month": block_month})
+    return _stored(spark, typed, "transactions", {"block_month": _block_month()})
 
 
 def ingest_blocks(spark: SparkSession, root: str) -> DataFrame:
@@ -236,6 +249,23 @@ def ingest_contracts(spark: SparkSession, root: str) -> DataFrame:
     return _stored(spark, quality.ingest_contracts(_contracts(spark, root)), "contracts")
 
 
+def ingest_receipts(spark: SparkSession, root: str) -> DataFrame:
+    _stored(spark, reject_receipt_lines(_receipts(spark, root)), "rejected_receipt_lines")
+    return _stored(spark, current_receipts(_receipts(spark, root)), "receipts")
+
+
+def ingest_ledger_file(spark: SparkSession, path: str) -> DataFrame:
+    """The typed transactions of one CSV file of any size, each with its line number in the file.
+
+    Headers and lines of another width go to a table of their own, with their numbers.
+    """
+    lines = read_export_files(spark, path, line_sep=None)
+    rejected = quality.reject_transaction_lines(lines).where(F.col("reason").isin("header", "width"))
+    numbered = {"line_no": "file_line_no"}
+    _stored(spark, rejected.drop("src_file").withColumnsRenamed(numbered), "rejected_ledger_file_lines")
+    return _stored(spark, quality.ingest_transactions(lines).drop("src_file").withColumnsRenamed(numbered), "ledger_file")
+
+
 def reject_transaction_lines(spark: SparkSession, root: str) -> DataFrame:
     return _stored(spark, quality.reject_transaction_lines(_tx(spark, root)), "rejected_transaction_lines")
 
@@ -416,28 +446,55 @@ def transaction_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     return learning.transaction_anomaly_scores(_tx(spark, root))
 
 
-# Streams over the transaction table, processed to the end of the available lines.
-def streaming_weekly_gas_price(spark: SparkSession, root: str) -> DataFrame:
-    folder = fresh_folder(spark, "streaming-weekly-gas-price")
+# Streams over the transaction table, processed to the end of the available lines.  With the same
+# ``state_folder``, a later call takes only lines that arrived since and continues from the earlier state.
+def streaming_weekly_gas_price(spark: SparkSession, root: str, state_folder: str | None = None) -> DataFrame:
+    folder = state_folder or fresh_folder(spark, "streaming-weekly-gas-price")
     return streaming.streaming_weekly_gas_price(
         spark, stream_table(spark, root, "tx_lines"), f"{folder}/result", f"{folder}/checkpoint"
     )
 
 
-def streaming_hourly_transaction_count(spark: SparkSession, root: str) -> DataFrame:
-    folder = fresh_folder(spark, "streaming-hourly-count")
+def streaming_hourly_transaction_count(spark: SparkSession, root: str, state_folder: str | None = None) -> DataFrame:
+    folder = state_folder or fresh_folder(spark, "streaming-hourly-count")
     return streaming.streaming_hourly_transaction_count(
         spark, stream_table(spark, root, "tx_lines"), f"{folder}/result", f"{folder}/checkpoint"
     )
 
 
-def streaming_scam_alerts(spark: SparkSession, root: str) -> DataFrame:
-    folder = fresh_folder(spark, "streaming-scam-alerts")
+def streaming_scam_alerts(spark: SparkSession, root: str, state_folder: str | None = None) -> DataFrame:
+    folder = state_folder or fresh_folder(spark, "streaming-scam-alerts")
     return streaming.streaming_scam_alerts(
         spark, stream_table(spark, root, "tx_lines"), _scams(spark, root), f"{folder}/alerts", f"{folder}/checkpoint"
     )
 
 
+# Costs and outcomes, from the receipts.
+def enriched_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The wide transaction table, stored partitioned by ``block_month`` like the typed transactions."""
+    columns = ["block_number", "block_timestamp", "from_address", "to_address", "value", "gas", "gas_price"]
+    transactions = _stored(spark, _transactions(spark, root, *columns), "distinct_transactions")
+    wide = outcomes.enriched_transactions(
+        transactions, _blocks(spark, root), _contracts(spark, root), _receipts(spark, root), _scams(spark, root)
+    )
+    return _stored(spark, wide, "enriched_transactions", {"block_month": _block_month()})
+
+
+def miner_fee_income_by_month(spark: SparkSession, root: str) -> DataFrame:
+    transactions = _transactions(spark, root, "block_number", "gas_price")
+    return outcomes.miner_fee_income_by_month(transactions, _blocks(spark, root), _receipts(spark, root))
+
+
+def address_balances_by_month(spark: SparkSession, root: str) -> DataFrame:
+    transactions = _transactions(spark, root, "block_timestamp", "from_address", "to_address", "value", "gas_price")
+    return outcomes.address_balances_by_month(transactions, _receipts(spark, root))
+
+
+def contract_call_success_rate(spark: SparkSession, root: str) -> DataFrame:
+    transactions = _transactions(spark, root, "to_address", "gas_price")
+    return outcomes.contract_call_success_rate(transactions, _contracts(spark, root), _receipts(spark, root))
+
+
 # Further reports in the same domain.
 def gas_price_by_hour_of_week(spark: SparkSession, root: str) -> DataFrame:
     return gas.gas_price_by_hour_of_week(_tx(spark, root))
@@ -449,3 +506,24 @@ def scam_activity_window(spark: SparkSession, root: str) -> DataFrame:
 
 def contract_value_concentration_by_month(spark: SparkSession, root: str) -> DataFrame:
     return contracts.contract_value_concentration_by_month(_tx(spark, root), _contracts(spark, root))
+
+
+def sender_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return volume.sender_cohort_retention(_tx(spark, root))
+
+
+def exchange_flow_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return addresses.exchange_flow_by_month(_tx(spark, root), _contracts(spark, root))
+
+
+def address_first_funder(spark: SparkSession, root: str) -> DataFrame:
+    columns = ["block_number", "transaction_index", "from_address", "to_address", "value", "block_timestamp"]
+    return addresses.address_first_funder(_stored(spark, _transactions(spark, root, *columns), "distinct_transfers"))
+
+
+def scam_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    return scams.scam_campaigns(_scams(spark, root), _tx(spark, root))
+
+
+def scam_report_lag(spark: SparkSession, root: str) -> DataFrame:
+    return scams.scam_report_lag(_scams(spark, root), read_table(spark, root, "scam_filing_json"), _tx(spark, root))

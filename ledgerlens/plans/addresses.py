@@ -8,10 +8,11 @@ a sender row and a recipient row and aggregated once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import month_key, month_key_label, utc_day
+from ledgerlens.functions.pieces import in_timestamp_range
 from ledgerlens.operators.ranking import top_k
 from ledgerlens.sources.contracts import contract_addresses
 from ledgerlens.sources.lines import transaction_fields
@@ -137,3 +138,71 @@ def selector_usage_by_month(tx_lines: DataFrame) -> DataFrame:
         month_key(utc_day("block_timestamp")).alias("month"), F.lower(F.substring("input", 1, 10)).alias("selector")
     ).agg(F.count(F.lit(1)).alias("call_count"))
     return monthly.select(month_key_label("month").alias("month"), "selector", "call_count")
+
+
+def exchange_flow_by_month(tx_lines: DataFrame, contract_lines: DataFrame, k: int = 60) -> DataFrame:
+    """Wei into and out of the ``k`` wallets with the most counterparties, per UTC month.
+
+    Lines are summed once per month, sender and recipient; both the counterparties and the flows
+    come from these sums.  Contracts count as counterparties but not as wallets.
+    """
+    rows = transaction_fields(tx_lines, [TS, "from_address", "to_address", "value"]).where(
+        F.col("block_timestamp").isNotNull() & F.col("value").isNotNull()
+    )
+    flows = (
+        rows.groupBy(month_key(utc_day("block_timestamp")).alias("month"), "from_address", "to_address")
+        .agg(F.sum("value").cast("decimal(38,0)").alias("wei"))
+        .checkpoint()
+    )
+    sides = F.array(
+        F.struct(F.col("from_address").alias("address"), F.col("to_address").alias("other"), _zero().alias("inflow"), F.col("wei").alias("outflow")),
+        F.struct(F.col("to_address").alias("address"), F.col("from_address").alias("other"), F.col("wei").alias("inflow"), _zero().alias("outflow")),
+    )
+    both = flows.select("month", F.inline(sides)).where(F.col("address").isNotNull())
+    counterparties = (
+        both.select("address", F.when(F.col("other") != F.col("address"), F.col("other")).alias("other"))
+        .distinct()
+        .groupBy("address")
+        .agg(F.count("other").alias("counterparties"))
+        .join(contract_addresses(contract_lines), "address", "left_anti")
+    )
+    busiest = top_k(counterparties, "counterparties", "address", k)
+    return (
+        both.join(F.broadcast(busiest), "address")
+        .groupBy("month", "address", "counterparties")
+        .agg(F.sum("inflow").cast("decimal(38,0)").alias("inflow_wei"), F.sum("outflow").cast("decimal(38,0)").alias("outflow_wei"))
+        .withColumn("month", month_key_label("month"))
+    )
+
+
+def address_first_funder(transactions: DataFrame, blocks_per_part: int = 1000) -> DataFrame:
+    """For every address, the transfer that first lifted its balance above zero.
+
+    ``transactions`` is a stored table with one row per hash; it is read twice.  An address's transfers
+    are cut into parts of ``blocks_per_part`` blocks.  Each part starts from the sum of the earlier ones,
+    so parts are scanned on their own and even the busiest address never fills one task.
+    """
+    transfers = transactions.where(
+        F.col("block_number").isNotNull() & F.col("transaction_index").isNotNull() & (F.col("value") > 0)
+        & ~F.coalesce(F.col("from_address") == F.col("to_address"), F.lit(False))
+    )
+    sides = F.array(
+        F.struct(F.col("from_address").alias("address"), (-F.col("value")).alias("change")),
+        F.struct(F.col("to_address").alias("address"), F.col("value").alias("change")),
+    )
+    changes = transfers.select(
+        "block_number", "transaction_index", "hash", F.floor(F.col("block_number") / blocks_per_part).alias("part"),
+        F.col("from_address").alias("funder"), "block_timestamp", F.inline(sides),
+    ).where(F.col("address").isNotNull())
+
+    earlier = Window.partitionBy("address").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = changes.groupBy("address", "part").agg(F.sum("change").alias("total")).select(
+        "address", "part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).cast("decimal(38,0)").alias("start")
+    )
+    place = ["block_number", "transaction_index", "hash"]
+    so_far = Window.partitionBy("address", "part").orderBy(*place).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    funded = changes.join(starts, ["address", "part"]).withColumn("balance", F.col("start") + F.sum("change").over(so_far))
+    first = F.min(F.struct(*place, "funder", in_timestamp_range(F.col("block_timestamp")).alias("funded_at"))).alias("first")
+    return funded.where(F.col("balance") > 0).groupBy("address").agg(first).select(
+        "address", "first.funder", "first.funded_at", "first.hash"
+    )

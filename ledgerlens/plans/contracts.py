@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import month_key, month_key_label, utc_day
 from ledgerlens.functions.units import wei_to_ether
+from ledgerlens.operators.lookups import look_up
 from ledgerlens.operators.ranking import rank_top_k, top_k, top_k_per_group
 from ledgerlens.sources.blocks import first_block_times
 from ledgerlens.sources.contracts import contract_addresses, current_contracts, usable_contract_lines
@@ -87,14 +88,17 @@ def top_contracts_gas_vs_average(tx_lines: DataFrame, contract_lines: DataFrame,
 
 
 def transaction_recipient_types(tx_lines: DataFrame, contract_lines: DataFrame) -> DataFrame:
-    """Every non-header 15-piece transaction line labelled 'Contract' or 'Wallet' by its recipient."""
+    """Every non-header 15-piece transaction line labelled 'Contract' or 'Wallet' by its recipient.
+
+    Busy recipients are spread over many tasks.
+    """
     tx = transaction_fields(tx_lines, [("hash", "raw"), "to_address"], keep=("src_file", "line_no")).where(
         F.col("hash") != "hash"
     )
     tagged = contract_addresses(contract_lines).select(
         F.col("address").alias("to_address"), F.lit("Contract").alias("tag")
     )
-    return tx.join(tagged, "to_address", "left").select(
+    return look_up(tx.checkpoint(), "to_address", tagged).select(
         "src_file",
         "line_no",
         "hash",
@@ -130,7 +134,7 @@ def top_contracts_per_month(tx_lines: DataFrame, contract_lines: DataFrame, k: i
 
 def erc20_share_of_contract_value(tx_lines: DataFrame, contract_lines: DataFrame) -> DataFrame:
     """Per UTC month: Wei sent to ERC20 token contracts, to other contracts, and the token share."""
-    flags = current_contracts(contract_lines).select(
+    flags = current_contracts(contract_lines, ["is_erc20"]).select(
         "address", F.coalesce(F.col("is_erc20"), F.lit(False)).alias("erc20")
     )
     monthly = (
@@ -156,7 +160,7 @@ def erc20_share_of_contract_value(tx_lines: DataFrame, contract_lines: DataFrame
 
 def contract_deployments_by_month(contract_lines: DataFrame, block_lines: DataFrame) -> DataFrame:
     """Contracts deployed per UTC month of their deployment block, and how many are ERC20."""
-    contracts = current_contracts(contract_lines).where(F.col("block_number").isNotNull())
+    contracts = current_contracts(contract_lines, ["block_number", "is_erc20"]).where(F.col("block_number").isNotNull())
     blocks = first_block_times(block_lines).select(F.col("number").alias("block_number"), "timestamp")
     deployed = contracts.join(blocks, "block_number")
     monthly = deployed.groupBy(month_key(utc_day("timestamp")).alias("month")).agg(
@@ -167,7 +171,7 @@ def contract_deployments_by_month(contract_lines: DataFrame, block_lines: DataFr
 
 def contract_selector_index(contract_lines: DataFrame) -> DataFrame:
     """For every listed function selector: contracts exposing it and how many of them are ERC20."""
-    selectors = current_contracts(contract_lines).select(
+    selectors = current_contracts(contract_lines, ["function_sighashes", "is_erc20"]).select(
         "address", "is_erc20", F.explode("function_sighashes").alias("raw")
     )
     cleaned = selectors.select(
@@ -186,7 +190,7 @@ def duplicate_bytecode_groups(contract_lines: DataFrame) -> DataFrame:
     Grouping on the 64-character digest instead of the code itself keeps the shuffle key small
     for code of up to tens of thousands of characters.
     """
-    code = current_contracts(contract_lines).where(F.col("bytecode").isNotNull()).select(
+    code = current_contracts(contract_lines, ["bytecode"]).where(F.col("bytecode").isNotNull()).select(
         "address",
         F.sha2(F.col("bytecode"), 256).alias("bytecode_sha256"),
         F.length("bytecode").alias("bytecode_length"),

@@ -30,7 +30,7 @@ TS = ("block_timestamp", "timestamp")
 
 def selector_sets(contract_lines: DataFrame) -> DataFrame:
     """One row per contract address: its set of listed selectors and its ERC20 label (or NULL)."""
-    contracts = current_contracts(contract_lines)
+    contracts = current_contracts(contract_lines, ["function_sighashes", "is_erc20"])
     cleaned = F.filter(
         F.transform("function_sighashes", lambda s: F.regexp_replace(s, r"^\s+|\s+$", "")), lambda s: s != ""
     )
@@ -193,7 +193,7 @@ def transaction_anomaly_scores(tx_lines: DataFrame) -> DataFrame:
     """How unusual each transaction's value, gas and gas price are within its UTC month.
 
     Each measure is taken on a log scale and standardised by its month's mean and standard
-    deviation (one aggregate per month, joined back); the score is the root mean square of the
+    deviation (one row per calendar month, broadcast to the lines); the score is the root mean square of the
     three standard scores.
     """
     rows = transaction_fields(tx_lines, [TS, ("hash", "raw"), "value", "gas", "gas_price"], keep=("src_file", "line_no")).where(
@@ -210,7 +210,7 @@ def transaction_anomaly_scores(tx_lines: DataFrame) -> DataFrame:
     stats = logged.groupBy("month").agg(
         *[F.avg(m).alias(f"{m}_mean") for m in measures], *[F.stddev_pop(m).alias(f"{m}_sd") for m in measures]
     )
-    joined = logged.join(stats, "month")
+    joined = logged.join(F.broadcast(stats), "month")
     z = {m: F.when(F.col(f"{m}_sd") > 0, (F.col(m) - F.col(f"{m}_mean")) / F.col(f"{m}_sd")).otherwise(0.0) for m in measures}
     score = F.sqrt((z["x_value"] ** 2 + z["x_gas"] ** 2 + z["x_gas_price"] ** 2) / 3)
     return joined.select(

@@ -7,6 +7,8 @@ reason it fails, so typed rows plus rejected header and width lines add up to th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,25 +100,17 @@ DEDUPED_COLUMNS = [
 ]
 
 
-def dedupe_transactions(tx_lines: DataFrame) -> DataFrame:
+def dedupe_transactions(tx_lines: DataFrame, columns: Sequence[str] = DEDUPED_COLUMNS) -> DataFrame:
     """One row per transaction hash from its first arrival (smallest file, then line).
 
     The first arrival is an aggregate over the hash, so copies of one hash are combined on each
-    executor before the shuffle; ``copies`` counts the parsed lines carrying the hash.
+    executor before the shuffle; ``copies`` counts the parsed lines carrying the hash.  Only the named
+    ``columns`` travel through the shuffle.
     """
     parsed = ingest_transactions(tx_lines).where(F.col("hash").isNotNull())
-    first = F.min(F.struct("src_file", "line_no", *DEDUPED_COLUMNS)).alias("first")
+    first = F.min(F.struct(*KEEP, *columns)).alias("first")
     grouped = parsed.groupBy("hash").agg(first, F.count(F.lit(1)).alias("copies"))
-    return grouped.select(
-        "hash",
-        "first.src_file",
-        "first.line_no",
-        *[F.col(f"first.{c}").alias(c) for c in DEDUPED_COLUMNS],
-        "copies",
-    ).select(
-        "hash", "src_file", "line_no", "block_number", "block_timestamp", "from_address", "to_address",
-        "value", "gas", "gas_price", "input", "copies",
-    )
+    return grouped.select("hash", *[F.col(f"first.{c}").alias(c) for c in (*KEEP, *columns)], "copies")
 
 
 def merge_contracts_dimension(contract_lines: DataFrame) -> DataFrame:

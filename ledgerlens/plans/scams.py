@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens import schemas
 from ledgerlens.functions.calendar import month_key, month_key_label, utc_day
+from ledgerlens.functions.pieces import in_timestamp_range
+from ledgerlens.operators.graph import connected_components
 from ledgerlens.sources.lines import transaction_fields
 from ledgerlens.sources.scams import normalise_address, parse_scam_reports, scam_addresses, trimmed_lower
 
@@ -196,3 +199,69 @@ def scam_activity_window(tx_lines: DataFrame, scam_json: DataFrame) -> DataFrame
     joined = reports.select("id", "category").join(per_report, "id", "left")
     days = F.floor(F.col("last_received") / 86400) - F.floor(F.col("first_received") / 86400)
     return joined.select("id", "category", "first_received", "last_received", days.cast("int").alias("active_days"))
+
+
+def scam_campaigns(scam_json: DataFrame, tx_lines: DataFrame) -> DataFrame:
+    """Scam reports linked through shared addresses, with the lines and Wei that reached each group.
+
+    Each report is linked to the smallest report naming the same address, and linked reports form
+    connected components.  A report without addresses stands alone.
+    """
+    reports = parse_scam_reports(scam_json)
+    pairs = scam_addresses(reports).checkpoint()
+    smallest = pairs.groupBy("address").agg(F.min("id").alias("dst"))
+    links = pairs.join(smallest, "address").select(F.col("id").alias("src"), "dst").distinct()
+    groups = connected_components(links).select(F.col("node").alias("id"), "component").checkpoint()
+
+    received = (
+        _valued_lines(tx_lines)
+        .join(F.broadcast(pairs.select("address").distinct()), F.col("recipient") == F.col("address"), "left_semi")
+        .groupBy(F.col("recipient").alias("address"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("wei"))
+    )
+    income = (
+        pairs.join(groups, "id").select("component", "address").distinct()
+        .join(received, "address", "left")
+        .groupBy("component")
+        .agg(F.count(F.lit(1)).alias("addresses"), F.sum("n").alias("n"), F.sum("wei").alias("wei"))
+    )
+    campaigns = (
+        reports.select("id").join(groups, "id", "left")
+        .groupBy(F.coalesce("component", "id").alias("campaign_id"))
+        .agg(F.array_sort(F.collect_set("id")).alias("report_ids"))
+    )
+    none = F.lit(0).cast("bigint")
+    return campaigns.join(income, F.col("campaign_id") == F.col("component"), "left").select(
+        "campaign_id",
+        "report_ids",
+        F.coalesce("addresses", none).alias("address_count"),
+        F.coalesce("n", none).alias("transactions"),
+        F.coalesce(F.col("wei").cast("decimal(38,0)"), _zero()).alias("received_wei"),
+    )
+
+
+def scam_report_lag(scam_json: DataFrame, scam_filing_json: DataFrame, tx_lines: DataFrame) -> DataFrame:
+    """Per scam address: its first received transfer, its first report and the days between them.
+
+    Days are negative where the report came first, and NULL where either is missing.
+    """
+    pairs = scam_addresses(parse_scam_reports(scam_json))
+    filings = scam_filing_json.select(F.from_json("doc", schemas.SCAM_FILING_SCHEMA).alias("f")).select("f.*")
+    filed = (
+        filings.where(in_timestamp_range(F.col("reported_at")).isNotNull())
+        .groupBy(F.col("scam_id").alias("id"))
+        .agg(F.min("reported_at").alias("reported_at"))
+    )
+    reported = pairs.join(filed, "id", "left").groupBy("address").agg(F.min("reported_at").alias("reported_at"))
+    received = (
+        _valued_lines(tx_lines, positive=True, timed=True)
+        .join(F.broadcast(pairs.select("address").distinct()), F.col("recipient") == F.col("address"), "left_semi")
+        .groupBy(F.col("recipient").alias("address"))
+        .agg(F.min("block_timestamp").alias("first_received_at"))
+    )
+    return reported.join(received, "address", "left").select(
+        "address",
+        "first_received_at",
+        "reported_at",
+        F.date_diff(utc_day("reported_at"), utc_day("first_received_at")).alias("lag_days"),
+    )

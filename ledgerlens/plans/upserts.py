@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import month_key, month_key_label, utc_day
@@ -28,8 +28,8 @@ def merge_stamp() -> str:
 
 def latest_merge_per_file(stored: DataFrame) -> DataFrame:
     """Rows of ``stored`` from the latest merge of each ``src_file``."""
-    newest = F.max("merge").over(Window.partitionBy("src_file"))
-    return stored.withColumn("_newest", newest).where(F.col("merge") == F.col("_newest")).drop("_newest")
+    newest = stored.groupBy("src_file").agg(F.max("merge").alias("merge"))
+    return stored.join(newest, ["src_file", "merge"], "left_semi")
 
 
 def file_contributions(batch_lines: DataFrame) -> DataFrame:
@@ -53,8 +53,7 @@ def merge_monthly_batch(batch_lines: DataFrame, store_path: str) -> str:
 def monthly_stats(spark: SparkSession, store_path: str) -> DataFrame:
     """The maintained monthly table: count, exact Wei total and mean value per UTC month.
 
-    The window that picks each file's latest merge runs over a few rows per file (one per month it
-    touches and merge), not over transactions.
+    The store holds a few rows per file and merge, one per month that the file touches.
     """
     stored = latest_merge_per_file(spark.read.parquet(store_path))
     monthly = stored.groupBy("month").agg(

@@ -238,3 +238,32 @@ def approx_distinct_senders_by_month(tx_lines: DataFrame, relative_error: float
         F.approx_count_distinct("from_address", relative_error).alias("distinct_senders"),
     )
     return monthly.select(month_key_label("month").alias("month"), "transaction_count", "distinct_senders")
+
+
+def sender_cohort_retention(tx_lines: DataFrame) -> DataFrame:
+    """For the senders whose first transaction fell into one UTC month: how many send in each later month.
+
+    Lines are first reduced to one row per sender and month, so a busy sender holds at most one row per
+    calendar month when its first month is looked up.
+    """
+    active = (
+        transaction_fields(tx_lines, [("block_timestamp", "timestamp"), "from_address"])
+        .where(F.col("block_timestamp").isNotNull() & F.col("from_address").isNotNull())
+        .select("from_address", month_key(utc_day("block_timestamp")).alias("month"))
+        .distinct()
+    )
+    sender = Window.partitionBy("from_address")
+    counts = (
+        active.withColumn("cohort", F.min("month").over(sender))
+        .groupBy("cohort", "month")
+        .agg(F.count(F.lit(1)).alias("active_senders"))
+    )
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("active_senders"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).select(
+        month_key_label("cohort").alias("cohort"),
+        month_key_label("month").alias("month"),
+        (month_index("month") - month_index("cohort")).alias("months_since"),
+        "active_senders",
+        "cohort_size",
+        (F.col("active_senders") / F.col("cohort_size")).alias("retention"),
+    )

@@ -1,4 +1,4 @@
-"""Field layouts of the three CSV exports and the scam list.
+"""Field layouts of the CSV exports and the scam lists.
 
 Each export field has a kind that decides how a piece of text becomes a value:
 
@@ -51,6 +51,14 @@ BLOCK_FIELDS: list[tuple[str, str]] = [
     ("base_fee_per_gas", "wei"),
 ]
 
+# Receipt export: field name and kind, in file order.
+RECEIPT_FIELDS: list[tuple[str, str]] = [
+    ("transaction_hash", "string"),
+    ("block_number", "bigint"),
+    ("gas_used", "bigint"),
+    ("status", "string"),
+]
+
 # Contract export, as CSV fields with double quotes protecting commas.
 CONTRACT_CSV_SCHEMA = (
     "address string, bytecode string, function_sighashes string, is_erc20 string, block_number string"
@@ -60,10 +68,12 @@ CONTRACT_CSV_SCHEMA = (
 TRANSACTION_HEADER = "hash"
 BLOCK_HEADER = "number"
 CONTRACT_HEADER = "address"
+RECEIPT_HEADER = "transaction_hash"
 
 TRANSACTION_WIDTH = len(TRANSACTION_FIELDS)
 BLOCK_WIDTH = len(BLOCK_FIELDS)
 CONTRACT_MIN_WIDTH = 5
+RECEIPT_WIDTH = len(RECEIPT_FIELDS)
 
 # One reported scam, one JSON object per document.
 SCAM_SCHEMA = (
@@ -71,7 +81,8 @@ SCAM_SCHEMA = (
     "description string, addresses array<string>, reporter string, ip string, status string"
 )
 
-SPARK_TYPES = {"string": "string", "bigint": "bigint", "wei": "decimal(38,0)"}
+# One filing of a scam report, one JSON object per document.
+SCAM_FILING_SCHEMA = "scam_id bigint, reported_at bigint"
 
 
 def field_index(fields: list[tuple[str, str]], name: str) -> int:

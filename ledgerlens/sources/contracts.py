@@ -8,6 +8,8 @@ deployment block.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,29 +64,18 @@ def parsed_contracts(contract_lines: DataFrame) -> DataFrame:
     )
 
 
-def current_contracts(contract_lines: DataFrame) -> DataFrame:
+def current_contracts(contract_lines: DataFrame, columns: Sequence[str] = CONTRACT_COLUMNS[1:]) -> DataFrame:
     """One row per address, taken from its line in the latest file (then latest line).
 
     This is the contract dimension after upserting export files in file order: later exports
     override earlier ones, and re-applying a file changes nothing.  ``versions`` counts the
     address's usable lines.  The choice is an aggregate, so repeated addresses are combined on
-    each executor before the shuffle.
+    each executor before the shuffle, which carries only the named ``columns``.
     """
-    latest = F.max(
-        F.struct("src_file", "line_no", *[c for c in CONTRACT_COLUMNS if c != "address"])
-    ).alias("latest")
+    latest = F.max(F.struct("src_file", "line_no", *columns)).alias("latest")
     return (
         parsed_contracts(contract_lines)
         .groupBy("address")
         .agg(latest, F.count(F.lit(1)).alias("versions"))
-        .select(
-            "address",
-            "latest.bytecode",
-            "latest.function_sighashes",
-            "latest.is_erc20",
-            "latest.block_number",
-            "latest.src_file",
-            "latest.line_no",
-            "versions",
-        )
+        .select("address", *[f"latest.{c}" for c in (*columns, "src_file", "line_no")], "versions")
     )

@@ -35,7 +35,9 @@ TABLE_SCHEMAS = {
     "tx_lines": LINE_TABLE_SCHEMA,
     "block_lines": LINE_TABLE_SCHEMA,
     "contract_lines": LINE_TABLE_SCHEMA,
+    "receipt_lines": LINE_TABLE_SCHEMA,
     "scam_json": DOC_TABLE_SCHEMA,
+    "scam_filing_json": DOC_TABLE_SCHEMA,
 }
 
 

@@ -159,8 +159,23 @@ def hourly_counts_with_watermark(
     return spark.read.parquet(sink_path)
 
 
+def _without_stored_lines(batch: DataFrame, batch_id: int, tables: list[str]) -> DataFrame:
+    """The lines of ``batch`` that no earlier batch has put into one of ``tables``.
+
+    Only stored lines of the export files in this batch can match, and a batch holds few files.
+    """
+    if batch_id == 0:
+        return batch
+    files = F.broadcast(batch.select("src_file").distinct())
+    for table in tables:
+        stored = batch.sparkSession.read.parquet(table).where(F.col("batch_id") < batch_id).select("src_file", "line_no")
+        batch = batch.join(stored.join(files, "src_file", "left_semi"), ["src_file", "line_no"], "left_anti")
+    return batch
+
+
 def _ingest_batch(table_path: str, rejects_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = _without_stored_lines(batch, batch_id, [table_path, rejects_path])
         parsed = transaction_fields(
             batch, [("first=hash", "raw"), *[c for c in INCREMENTAL_COLUMNS if c not in ("src_file", "line_no")]],
             keep=("src_file", "line_no"),
@@ -178,8 +193,8 @@ def incremental_transaction_ingest(
 
     The file source records which files each micro-batch took before it runs, so after a stop the
     same batch is re-run over the same files and rewrites its own ``batch_id`` folder: no line is
-    lost or repeated, and a file landed again under the same name is skipped.  Excluded lines go
-    to the reject table the same way.
+    lost or repeated.  A file landed again under the same name is skipped, and under another name its
+    lines are found in the table.  Excluded lines go to the reject table the same way.
     """
     query = (
         lines.writeStream.foreachBatch(_ingest_batch(table_path, rejects_path))

@@ -172,3 +172,14 @@ def test_graph_operators_split_a_hub(spark):
     expected = brute_pagerank([tuple(r) for r in df.collect()])
     for node, rank in expected.items():
         assert math.isclose(got[node], rank, rel_tol=1e-4)
+
+
+def test_look_up_keeps_every_fact_of_busy_and_missing_keys(spark):
+    from ledgerlens.operators.lookups import look_up
+
+    keys = ["busy"] * 50 + ["unlisted"] * 40 + [None] * 30 + ["rare", "other"]
+    facts = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
+    table = spark.createDataFrame([("busy", 1, None), ("rare", 2, "r"), ("unused", 3, "u")], "key string, n int, name string")
+    rows = [tuple(r) for r in look_up(facts, "key", table).orderBy("id").collect()]
+    expected = {"busy": (1, None), "rare": (2, "r")}
+    assert rows == [(i, key, *expected.get(key, (None, None))) for i, key in enumerate(keys)]

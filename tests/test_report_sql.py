@@ -8,7 +8,7 @@ from ledgerlens.plans.report_sql import TOLERANCES, report_sql, reports_with_sql
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
-TABLES = ["tx_lines", "block_lines", "contract_lines", "scam_json"]
+TABLES = ["tx_lines", "block_lines", "contract_lines", "receipt_lines", "scam_json", "scam_filing_json"]
 
 
 def duck(root: str):

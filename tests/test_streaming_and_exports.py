@@ -127,3 +127,31 @@ def test_generic_json_and_delimited_sinks_round_trip(spark):
     assert [r.value for r in spark.read.text(lines_path).collect()] == ["address,total,mean", "0xa,90000000000000000000000002,2.5", "0xb,7,21000.0"]
     plain = export_json(df, os.path.join(out, "plain"))
     assert spark.read.schema(df.schema).json(plain).count() == 2
+
+
+def test_a_streaming_job_continues_from_its_state_folder(spark):
+    from ledgerlens import jobs
+
+    root, state = scratch(), scratch()
+    table = f"{root}/tx_lines.parquet"
+    lines_frame(spark, TX_LINES, "a").write.parquet(table)
+    before = {r.hour_start: r.transaction_count for r in jobs.streaming_hourly_transaction_count(spark, root, state).collect()}
+    again = {r.hour_start: r.transaction_count for r in jobs.streaming_hourly_transaction_count(spark, root, state).collect()}
+    assert again == before
+    lines_frame(spark, TX_LINES, "b").write.mode("append").parquet(table)
+    after = {r.hour_start: r.transaction_count for r in jobs.streaming_hourly_transaction_count(spark, root, state).collect()}
+    assert after == {hour: 2 * n for hour, n in before.items()}
+
+
+def test_lines_offered_again_under_another_file_name_are_ingested_once(spark):
+    from ledgerlens.streaming.sources import stream_landing
+
+    folder = scratch()
+    landing, table, rejects, state = (f"{folder}/{name}" for name in ("landing", "table", "rejects", "state"))
+    for lines, name in [(TX_LINES[:6], "a"), (TX_LINES, "a"), (TX_LINES, "b")]:
+        lines_frame(spark, lines, name).coalesce(1).write.mode("append").parquet(landing)
+        rows = streaming.incremental_transaction_ingest(spark, stream_landing(spark, landing), table, rejects, state)
+    usable = [i + 1 for i, line in enumerate(TX_LINES) if i and len(line.split(",")) == 15]
+    assert sorted((r.src_file, r.line_no) for r in rows.collect()) == [(f, n) for f in ("a", "b") for n in usable]
+    excluded = spark.read.parquet(rejects)
+    assert excluded.count() == excluded.select("src_file", "line_no").distinct().count()

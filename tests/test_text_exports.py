@@ -59,3 +59,18 @@ def test_scam_report_files_parse_like_the_table(spark):
     assert reports[7].description == "Página falsa"
     assert reports[7].addresses == [" 0xABC ", "0xdef"]
     assert reports[8].addresses is None and reports[8].name is None
+
+
+def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark):
+    folder = tempfile.mkdtemp(prefix="ledgerlens-exports-")
+    name = "transactions/export_date=2015-09-02/file-000-00000.csv"
+    lines = [f"line {i}" * (i % 7) for i in range(3000)]
+    write_exports(folder, [(name, lines, "\r\n")])
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "5000")
+    try:
+        rows = read_export_files(spark, folder, line_sep=None).orderBy("line_no").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert [(r.line_no, r.line) for r in rows] == [(i + 1, line) for i, line in enumerate(lines)]
