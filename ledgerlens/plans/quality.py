@@ -21,6 +21,9 @@ from ledgerlens.sources.lines import block_fields, split_lines, transaction_fiel
 
 KEEP = ("src_file", "line_no")
 
+#: Up to so many export files, one small row for each is sent to every executor.
+MOST_BROADCAST_FILES = 500_000
+
 
 def ingest_transactions(tx_lines: DataFrame) -> DataFrame:
     """Every non-header 15-piece transaction line with all fields typed (bad fields NULL)."""
@@ -239,13 +242,16 @@ def late_transaction_lines(tx_lines: DataFrame) -> DataFrame:
     """Lines whose block time is older than the newest block time of some earlier file.
 
     The horizon of a file is a running maximum over one row per file, computed over range
-    partitions of the file names, then joined back to the lines.
+    partitions of the file names, then joined back to the lines, which stay in place unless there are
+    very many files.
     """
     rows = transaction_fields(tx_lines, [("hash", "raw"), ("block_timestamp", "timestamp")], keep=KEEP).where(
         F.col("block_timestamp").isNotNull()
     )
     per_file = rows.groupBy("src_file").agg(F.max("block_timestamp").alias("newest"))
-    horizons = running_max_before(per_file, "src_file", "newest", "horizon").select("src_file", "horizon")
+    horizons = running_max_before(per_file, "src_file", "newest", "horizon").select("src_file", "horizon").checkpoint()
+    if horizons.count() <= MOST_BROADCAST_FILES:
+        horizons = F.broadcast(horizons)
     joined = rows.join(horizons, "src_file").where(F.col("block_timestamp") < F.col("horizon"))
     return joined.select(
         *KEEP, "hash", "block_timestamp", (F.col("horizon") - F.col("block_timestamp")).alias("lateness_seconds")

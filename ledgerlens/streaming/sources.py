@@ -31,12 +31,10 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def stream_landing(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Lines of export files landing in ``folder`` as Parquet, oldest file first."""
-    return (
-        spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("latestFirst", "false")
-        .option("maxFileAge", MAX_FILE_AGE)
-        .parquet(folder)
-    )
+def stream_landing(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Lines of export files landing in ``folder`` as Parquet, oldest file first; without a limit, each
+    trigger takes all files that have arrived."""
+    reader = spark.readStream.schema(LINES_SCHEMA).option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
