@@ -3,8 +3,9 @@
 One model per language gives the probability of every letter after up to three letters of its own
 word.  All models share sorted arrays of hashed n-grams, with one column of log-probabilities per
 language, so a text looks each of its n-grams up once for all languages.  The language with the lowest
-cross-entropy per letter wins.  A text is rejected if even that cross-entropy is higher than texts of
-that language have, by a limit calibrated on labelled texts the models were not fitted on.
+cross-entropy per letter wins.  A text is rejected if even that cross-entropy is above the language's
+limit.  Limits are calibrated on labelled texts the models were not fitted on: they lie between what
+texts of the language have and what texts of unknown languages would have.
 
 Null texts and texts without a letter get the language ``und`` and are rejected.
 """
@@ -26,6 +27,12 @@ UNDETERMINED = "und"
 ORDER = 4
 _BITS = np.uint64(16)
 _SPACE = 32
+#: Resolution of rejection limits, in nats per letter.
+_STEP = 0.01
+#: How far a text of one letter may exceed the limit, as a part of its language's mean cross-entropy.
+_SPREAD = 0.7
+#: The limit of a language that has no other to be held against, as a multiple of that mean.
+_ALONE = 1.5
 
 
 @cache
@@ -204,19 +211,52 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
 
 
 def calibrate(model: LanguageModel, sample: DataFrame) -> None:
-    """Sets each language's rejection limit halfway between the highest cross-entropy of its texts in
-    ``sample`` and that of letters drawn at random.
+    """Sets each language's rejection limit where it best parts its own texts in ``sample`` from others.
 
-    Long texts, of 200 letters or more, set the limit; shorter ones may exceed it by their spread.
+    The others are texts of the other languages that would be taken for this one if their own language
+    were unknown.  The limit has the fewest errors, counting either kind as a half of all; it lies in the
+    middle where several do equally well.  Few letters say little, so short texts may exceed the limit.
+    Texts that look like another language than their label are left out.
     """
-    random_letters = -float(model.unseen.min())
-    scored = identify(sample, model).where("letters > 0").withColumn("long", F.col("letters") >= 200)
-    highest = F.max(F.when(F.col("long"), F.col("cross_entropy")))
-    rows = scored.groupBy("language_found").agg(highest.alias("top"), F.avg("cross_entropy").alias("mean")).collect()
-    for row in rows:
-        k = model.languages.index(row.language_found)
-        model.limits[k] = max(row.top or 0.0, row.mean, (max(row.top or 0.0, row.mean) + random_letters) / 2)
-        model.spreads[k] = 4.0 * row.mean
+    names = model.languages
+
+    def score(batches):
+        for batch in batches:
+            for part in slices(batch, "text"):
+                entropies, letters = model.cross_entropies(part.column("text").to_pylist())
+                label = np.array([names.index(x) if x in names else -1 for x in part.column("language").to_pylist()], np.int64)
+                right = (letters > 0) & (entropies.argmin(1) == label)
+                entropies, label = entropies[right], label[right]
+                own = np.arange(len(names)) == label[:, None]
+                nearest = np.arange(len(names)) == np.where(own, np.inf, entropies).argmin(1)[:, None]
+                kind = np.where(own, 0, np.where(nearest, 1, 2))
+                columns = [np.tile(np.arange(len(names)), len(label)), kind.ravel(), np.round(entropies / _STEP).astype(np.int64).ravel()]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["k", "kind", "step"])
+
+    # counts by step of cross-entropy: what reaches the driver does not grow with the number of texts
+    steps = sample.mapInArrow(score, "k long, kind long, step long").groupBy("k", "kind", "step").count().toArrow()
+    k, kind, step, count = (steps[name].to_numpy() for name in ("k", "kind", "step", "count"))
+    for language in range(len(names)):
+        own, nearest, other = ((k == language) & (kind == x) for x in range(3))
+        if not own.any():
+            continue
+        mean = float(np.average(step[own], weights=count[own])) * _STEP
+        # a language that is no other's nearest is held against all texts of the others
+        others = nearest if nearest.any() else other
+        model.limits[language] = _parting(step[own], count[own], step[others], count[others]) * _STEP if others.any() else _ALONE * mean
+        model.spreads[language] = _SPREAD * mean
+    known = np.isfinite(model.limits)
+    if known.any():
+        model.limits[~known], model.spreads[~known] = np.median(model.limits[known]), np.median(model.spreads[known])
+
+
+def _parting(own: np.ndarray, n_own: np.ndarray, others: np.ndarray, n_others: np.ndarray) -> float:
+    """The middle of the limits with the smallest sum of the shares of ``own`` above and ``others`` up to them."""
+    limits = np.arange(min(own.min(), others.min()), max(own.max(), others.max()) + 1)
+    above = 1 - np.bincount(own - limits[0], n_own, len(limits)).cumsum() / n_own.sum()
+    below = np.bincount(others - limits[0], n_others, len(limits)).cumsum() / n_others.sum()
+    best = limits[above + below <= (above + below).min() + 1e-9]
+    return (best[0] + best[-1] + 1) / 2
 
 
 def identify(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

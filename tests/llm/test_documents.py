@@ -155,6 +155,20 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert [r.language_rejected for r in got] == [r.lang == "und" for r in got]
 
 
+def test_texts_in_a_language_without_labels_are_rejected(spark):
+    # made-up related languages: two thirds of the syllables are common to all
+    def text(name, i):
+        syllables = ["".join(random.Random(f"{name if k >= 20 else ''}{k}").choices("abcdefghij", k=3)) for k in range(30)]
+        chance = random.Random(f"{name} text {i}")
+        return " ".join("".join(chance.choices(syllables, k=2)) for _ in range(60))
+
+    known = [(name, text(name, i)) for name in ("aa", "bb", "cc") for i in range(80)]
+    model = language.fit_languages(spark.createDataFrame(known, "lang string, text string"))
+    fresh = [(name, text(name, i)) for name in ("aa", "bb", "cc", "unknown") for i in range(100, 130)]
+    got = language.identify(spark.createDataFrame(fresh, "lang string, text string"), model).collect()
+    assert np.mean([r.language_rejected == (r.lang == "unknown") for r in got]) > 0.97
+
+
 def test_toxic_wording_is_learned(spark):
     insult = ["blorgish", "snirfful"]
     data = [(i, sentence(i, 50) + (f" {insult[i % 2]} " if i % 3 == 0 else " ") + sentence(-i, 50), int(i % 3 == 0)) for i in range(1, 400)]
