@@ -36,7 +36,7 @@ def _windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     runs = window_hashes(hashes, PREFIX)
     least = (runs & ~_PLACE) | np.arange(len(runs), dtype=np.uint64)
     size, wanted = 1, length - PREFIX + 1
-    while size < wanted and len(least) > size:
+    while size < wanted and len(starts):
         step = min(size, wanted - size)
         least = np.minimum(least[:-step], least[step:])
         size += step

@@ -50,6 +50,17 @@ def test_repeats_equal_counting_every_window(documents, rows):
     assert repeats.remove_repeats(documents.limit(0)).count() == 0
 
 
+def test_repeats_do_not_depend_on_which_texts_are_read_together(spark):
+    texts = []
+    for i in range(12):
+        short = sentence(f"short {i}", 35 + i % 4)
+        texts += [short, sentence(f"before {i}", 50) + " " + short + " " + sentence(f"after {i}", 50)]
+    # every text is alone in its partition
+    alone = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), len(texts)), "doc_id long, text string")
+    removed = {r.doc_id: r.n_removed for r in repeats.remove_repeats(alone).collect()}
+    assert removed == {i: 35 + i // 2 % 4 for i in range(len(texts))}
+
+
 def test_near_copies_link_all_close_fingerprints(documents, rows):
     prints = {i: near_copies.fingerprint(t) for i, t, *_ in rows}
     assert prints[0] == prints[1] == prints[2] == 0
