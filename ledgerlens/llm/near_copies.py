@@ -104,6 +104,14 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 4) -> DataFra
     )
 
 
+def _components(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """``print``, each fingerprint of ``distinct``, and ``component_id``, the smallest node linked to it."""
+    links = fingerprint_links(distinct.select("node", "fingerprint"), max_distance).select("src", "dst").distinct()
+    return distinct.join(connected_components(links), "node", "left").select(
+        F.col("fingerprint").alias("print"), F.coalesce("component", "node").alias("component_id")
+    )
+
+
 def near_copy_groups(
     documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
@@ -112,19 +120,27 @@ def near_copy_groups(
     prints = with_fingerprints(documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", shingle_words)
     prints = prints.select("doc_id", "fingerprint").checkpoint(eager=True)
     distinct = prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint(eager=True)
-    links = fingerprint_links(distinct, max_distance).select("src", "dst").distinct()
-    components = connected_components(links)
-    groups = distinct.join(components, "node", "left").select(
-        F.col("fingerprint").alias("print"), F.coalesce("component", "node").alias("component_id")
-    )
+    groups = _components(distinct, max_distance)
     return prints.join(groups, prints.fingerprint == groups.print, "left").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """``documents`` with one document of each group of near copies, the one with the smallest id.
+    """``documents`` with one row of each group of near copies, the one with the smallest id.
 
-    Rows without an id are kept: they cannot stand for a group.
+    A row without an id stays only if no row of its group has one.  Of rows that repeat an id, with the
+    same text or with others, one stays for each group.
     """
-    groups = near_copy_groups(documents, doc_id, text, shingle_words, max_distance)
-    dropped = groups.where(F.col("doc_id") > F.col("component_id")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return documents.join(dropped, documents[doc_id] == dropped["_dropped"], "left_anti")
+    # equal rows have equal keys; columns of maps cannot be hashed
+    key = F.xxhash64(*[documents[name] for name, kind in documents.dtypes if "map<" not in kind])
+    rows = with_fingerprints(documents.select(key.alias("key"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", shingle_words)
+    copies = rows.groupBy("key", "doc_id", "fingerprint").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "copies")).alias("first")
+    distinct = copies.groupBy("fingerprint").agg(first).withColumn("node", F.col("fingerprint")).checkpoint(eager=True)
+    groups = _components(distinct, max_distance)
+    kept = distinct.join(groups, distinct.fingerprint == groups.print).groupBy("component_id").agg(F.min("first").alias("first"))
+    kept = kept.select(F.col("first.key").alias("_kept"), "first.copies").checkpoint(eager=True)
+    single, repeated = kept.where("copies = 1"), kept.where("copies > 1").select("_kept")
+    result = documents.join(single, key == single["_kept"], "left_semi")
+    if repeated.isEmpty():
+        return result
+    return result.union(documents.join(repeated, key == repeated["_kept"]).dropDuplicates(["_kept"]).select(*[documents[c] for c in documents.columns]))

@@ -192,7 +192,11 @@ def contamination(documents: DataFrame, items: DataFrame, doc_id: str = "doc_id"
 
 
 def remove_contaminated(documents: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 10) -> DataFrame:
-    """``documents`` without those that hold any phrase of ``items``; rows without an id stay."""
-    found = find_phrases(phrase_index(documents, doc_id, text), phrases_of(items, length=length))
-    found = found.select(F.col("doc_id").alias("_found")).distinct()
-    return documents.join(found, documents[doc_id] == found["_found"], "left_anti")
+    """``documents`` without those that hold any phrase of ``items``.
+
+    Rows are judged by their own text, also where ids are null or repeated.
+    """
+    key = F.xxhash64(documents[doc_id], documents[text])
+    index = phrase_index(documents.select(key.alias("key"), F.col(text).alias("text")), "key", "text")
+    found = find_phrases(index, phrases_of(items, length=length)).select(F.col("doc_id").alias("_found")).distinct()
+    return documents.join(found, key == found["_found"], "left_anti")

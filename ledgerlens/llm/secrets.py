@@ -91,10 +91,13 @@ def redact_live_secrets(
 ) -> DataFrame:
     """``documents`` with every credential masked in texts that hold a live one.
 
-    Texts that hold only widely copied examples, or nothing, stay as they are.
+    Texts that hold only widely copied examples, or nothing, stay as they are.  Rows are judged by their
+    own text, also where ids are null or repeated.
     """
-    spans = secret_spans(documents, doc_id, text, repository)
+    key = F.xxhash64(documents[doc_id], documents[text])
+    keyed = documents.select(key.alias("key"), F.col(text).alias("text"), F.col(repository).alias("repository"))
+    spans = secret_spans(keyed, "key", "text", "repository")
     live = spans.where(F.exists("spans", lambda s: s["live"])).select(F.col("doc_id").alias("_live")).distinct()
-    joined = documents.join(live, documents[doc_id] == live["_live"], "left")
+    joined = documents.join(live, key == live["_live"], "left")
     masked = F.when(F.col("_live").isNotNull(), F.regexp_replace(F.col(text), ANY, mask)).otherwise(F.col(text))
     return joined.withColumn(text, masked).select(*documents.columns)

@@ -205,3 +205,21 @@ def test_stages_keep_extra_columns(documents):
     clashing = documents.withColumn("fingerprint", F.lit("own")).withColumn("node", F.lit(1))
     assert near_copies.drop_near_copies(clashing).columns == clashing.columns
     assert secrets.redact_live_secrets(clashing).columns == clashing.columns
+
+
+def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(spark):
+    # made-up texts and credentials
+    copied, unique, leaked = sentence("copied", 80), sentence("unique", 80), sentence("leaked", 12)
+    data = [(1, copied), (1, copied), (2, copied), (2, unique), (None, copied), (None, sentence("alone", 80)), (None, sentence("alone", 80))]
+    frame = spark.createDataFrame(data, "doc_id long, text string")
+    kept = near_copies.drop_near_copies(frame).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, copied), (2, unique), (None, sentence("alone", 80))], key=str)
+
+    frame = spark.createDataFrame([(3, leaked), (3, unique), (None, leaked), (None, unique)], "doc_id long, text string")
+    clean = phrases.remove_contaminated(frame, spark.createDataFrame([(1, leaked)], "item_id long, text string")).collect()
+    assert sorted(map(tuple, clean), key=str) == sorted([(3, unique), (None, unique)], key=str)
+
+    live, example = "password = zx81-qwerty", "token = example-1234"
+    rows = [(None, live, "a/b"), (5, live, "a/b"), (5, example, "a/b"), *((i, example, f"owner{i}/repo") for i in range(6, 10))]
+    masked = secrets.redact_live_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(r.text for r in masked) == sorted(["[credential]"] * 2 + [example] * 5)
