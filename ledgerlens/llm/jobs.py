@@ -35,12 +35,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in runs of ten words shared with a benchmark item, and a
-    digest of the items found."""
+    """How many words of each document lie in runs of ten words shared with a benchmark item, a
+    digest of the items found, and how many items are found if words may be slightly out of place."""
     found = phrases.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "items",
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "items", "n_near_items",
     )
 
 

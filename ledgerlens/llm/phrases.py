@@ -3,7 +3,8 @@
 The index is a table of segments.  A segment covers a run of whole documents and holds, for every
 term in them, the sorted list of positions where it stands.  A phrase is looked up in each segment by
 its rarest terms first: the positions of the rarest one give candidate starts, and every further
-term keeps those where it stands at its own offset, or within ``reach`` words of it.
+term keeps those where it stands at its own offset.  In near matches every term may stand up to
+``reach`` words from its offset.
 
 Terms are 64-bit hashes of words.  Phrases come to the executors in blocks of a fixed number, so
 neither the number of phrases nor that of documents is limited.
@@ -97,10 +98,13 @@ def search_segment(segment: dict, phrases: np.ndarray, lengths: np.ndarray, reac
     phrase = np.repeat(rows, number)
     inside = np.arange(len(phrase)) - np.repeat(np.cumsum(number) - number, number)
     begin = positions[np.repeat(starts[rarest], number) + inside].astype(np.int64) - np.repeat(rarity[:, 0], number)
+    if reach:
+        # the rarest term may itself stand off its place
+        phrase, begin = np.repeat(phrase, 2 * reach + 1), (begin[:, None] + np.arange(-reach, reach + 1)).ravel()
     owner = np.searchsorted(first, begin, "right") - 1
     fits = (begin >= 0) & (begin + lengths[phrase] <= first[np.minimum(owner + 1, len(first) - 1)])
     phrase, begin, owner = phrase[fits], begin[fits], owner[fits]
-    for k in range(1, phrases.shape[1]):
+    for k in range(0 if reach else 1, phrases.shape[1]):
         offset = rarity[phrase, k]
         due = k < lengths[phrase]
         low = np.maximum(begin + offset - reach, first[owner])
@@ -176,18 +180,24 @@ def merge_passages(passages: DataFrame, by: list[str]) -> DataFrame:
     return grouped.groupBy(*by, "_group").agg(F.min("begin").alias("begin"), F.max("end").alias("end")).drop("_group")
 
 
-def contamination(documents: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 10) -> DataFrame:
-    """Per document: ``n_words``, ``n_hit`` (words inside any phrase of ``items``) and ``items``, the
-    sorted ids of the items found.  Null texts have no words; items with a null text match nothing.
+def contamination(documents: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 10, reach: int = 1) -> DataFrame:
+    """Per document: ``n_words``, ``n_hit`` (words inside any phrase of ``items``), ``items``, the
+    sorted ids of the items found, and ``n_near_items``, how many items are found if each word of a
+    phrase may stand up to ``reach`` words from its place, as after an insertion.  Null texts have no words; items with a null text match nothing.
     Rows that repeat a document id each get all matches of that id."""
     index = phrase_index(documents, doc_id, text)
-    passages = find_phrases(index, phrases_of(items, length=length)).checkpoint(eager=True)
+    wanted = phrases_of(items, length=length)
+    passages = find_phrases(index, wanted).checkpoint(eager=True)
+    near = find_phrases(index, wanted, reach).groupBy("doc_id").agg(F.count_distinct("item_id").alias("n_near_items"))
     hit = merge_passages(passages, ["doc_id"]).groupBy("doc_id").agg(F.sum(F.col("end") - F.col("begin")).alias("n_hit"))
     named = passages.groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
     return (
         indexed_documents(index)
-        .join(hit.join(named, "doc_id"), "doc_id", "left")
-        .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+        .join(near.join(hit.join(named, "doc_id"), "doc_id", "left"), "doc_id", "left")
+        .select(
+            "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+            F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.coalesce("n_near_items", F.lit(0)).cast("long").alias("n_near_items"),
+        )
     )
 
 

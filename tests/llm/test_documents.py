@@ -110,6 +110,13 @@ def test_near_phrases_allow_moved_words(spark):
     assert {r.doc_id for r in phrases.find_phrases(index, wanted, reach=1).collect()} == {1, 3}
 
 
+def test_contamination_counts_items_with_an_inserted_or_moved_word(spark):
+    texts = ["alpha beta new gamma delta", "alpha gamma beta delta", "alpha beta gamma delta", "delta gamma beta alpha", "alpha beta", None]
+    items = spark.createDataFrame([(9, "alpha beta gamma delta")], "item_id long, text string")
+    found = phrases.contamination(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), items).collect()
+    assert {r.doc_id: (len(r["items"]), r.n_near_items) for r in found} == {0: (0, 1), 1: (0, 1), 2: (1, 1), 3: (0, 0), 4: (0, 0), 5: (0, 0)}
+
+
 def test_secrets_are_live_unless_many_owners_hold_them(spark):
     copied, own = "password = example-1234", 'é api_KEY: "Zx81qwertyuiop"'
     data = [(i, copied, f"owner{i}/repo") for i in range(4)] + [(9, own, "owner9/repo"), (10, "token=short", "a/b"), (11, None, None)]
