@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import language, licenses, mixing, near_copies, phrases, repeats, secrets, token_counts, toxicity
+from ledgerlens.llm import (
+    alignment, language, licenses, mixing, near_copies, negatives, phrases, repeats, secrets, token_counts, toxicity, url_filter,
+)
+
+#: Standing decisions on web addresses.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +116,32 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public vocabularies line up in each document, and how common its links are."""
+    aligned = alignment.align_tokens(_table(spark, folder, "documents"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise(F.lit(""))
+    counted = alignment.with_link_counts(aligned.withColumn("groups", digest))
+    return counted.select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"),
+    )
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector of ``embeddings.parquet``, by the inner product of components in
+    256ths.  Every seventh row gets the next label, as a share of wrong labels that training has to bear."""
+    rows = _table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    return negatives.hard_negatives(
+        rows.where(finite).select("vec_id", label.alias("label"), whole.alias("vector")), F.col("vec_id") % 100 == 0
+    )
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page of ``pages.parquet`` may be read, judged by its address alone."""
+    model = url_filter.fit_url_filter(url_filter.example_urls(spark))
+    return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES, model)
