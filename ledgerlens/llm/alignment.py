@@ -81,7 +81,7 @@ class Pieces:
         self.strings = Strings(spelled)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, np.int64) for ids in self.model.encode(texts, num_threads=1)]
+        return [np.array(self.model.encode(text), np.int64) for text in texts]
 
 
 def last_of_group(first_ends: np.ndarray, second_ends: np.ndarray) -> np.ndarray:
@@ -139,7 +139,7 @@ def _align(texts: list[str | None], first: ByteLevel, second: Pieces) -> dict[st
     return {"n_first": n_first, "n_second": n_second, "n_groups": n_groups, "n_links": np.bincount(owner, minlength=count), "groups": groups, "pairs": pairs}
 
 
-def align_tokens(documents: DataFrame, byte_level: str | None = None, pieces: str | None = None, max_bytes: int = 4_000_000) -> DataFrame:
+def align_tokens(documents: DataFrame, byte_level: str | None = None, pieces: str | None = None, max_bytes: int = 1_000_000) -> DataFrame:
     """One row per row of ``documents`` (``doc_id``, ``text``; other columns are left out) with its numbers of
     tokens under a byte-level vocabulary (first) and a vocabulary of word pieces (second), of groups and of links.
 
