@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import checkpoint_root
 
-BLOCK, SQUAD, SAMPLE, CLUSTER, MEMBERS_AT_ONCE = 65_536, 16_384, 16_384, 64, 128
+LEAST_BLOCK, BLOCK, SQUAD, SAMPLE, CLUSTER, MEMBERS_AT_ONCE = 2_048, 65_536, 16_384, 16_384, 64, 128
 #: No score of two vectors whose squared lengths stay below this leaves 64 bits.
 LONGEST = 2.0**62
 #: Bounds are widened by this share of a vector's length, against rounding of angles.
@@ -189,7 +189,7 @@ def hard_negatives(
     padded = single.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("vector"))))
     anchors = _clustered(padded.where("anchor").drop("anchor")).checkpoint()
 
-    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // BLOCK))
+    blocks = max(min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // LEAST_BLOCK)), -(-total // BLOCK))
     squads = anchors.agg(F.max("squad")).first()[0] + 1
     to_squads = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(squads - 1).cast("long"))).alias("squad")
     to_blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block")
