@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import month_label, utc_day
 from ledgerlens.functions.pieces import in_timestamp_range
-from ledgerlens.plans import addresses, contracts, exports, gas, graph, learning, miners, outcomes, quality, scams, volume
+from ledgerlens.plans import addresses, contracts, exports, flows, gas, graph, learning, miners, outcomes, quality, scams, volume
 from ledgerlens.plans.exports import write_text_report
 from ledgerlens.session import fresh_folder, output_root
 from ledgerlens.sinks.files import run_folder, run_stamp, write_table
@@ -527,3 +527,21 @@ def scam_campaigns(spark: SparkSession, root: str) -> DataFrame:
 
 def scam_report_lag(spark: SparkSession, root: str) -> DataFrame:
     return scams.scam_report_lag(_scams(spark, root), read_table(spark, root, "scam_filing_json"), _tx(spark, root))
+
+
+# Following Wei through addresses.
+def _moves(spark: SparkSession, root: str) -> DataFrame:
+    return _transactions(spark, root, "block_number", "transaction_index", "block_timestamp", "from_address", "to_address", "value", "gas_price")
+
+
+def address_balance_at_report(spark: SparkSession, root: str) -> DataFrame:
+    filings = read_table(spark, root, "scam_filing_json")
+    return flows.address_balance_at_report(_scams(spark, root), filings, _moves(spark, root), _receipts(spark, root))
+
+
+def fifo_holding_times(spark: SparkSession, root: str) -> DataFrame:
+    return flows.fifo_holding_times(_moves(spark, root), _receipts(spark, root))
+
+
+def rapid_pass_through_transfers(spark: SparkSession, root: str) -> DataFrame:
+    return flows.rapid_pass_through_transfers(_moves(spark, root), _receipts(spark, root))

@@ -240,11 +240,8 @@ def scam_campaigns(scam_json: DataFrame, tx_lines: DataFrame) -> DataFrame:
     )
 
 
-def scam_report_lag(scam_json: DataFrame, scam_filing_json: DataFrame, tx_lines: DataFrame) -> DataFrame:
-    """Per scam address: its first received transfer, its first report and the days between them.
-
-    Days are negative where the report came first, and NULL where either is missing.
-    """
+def first_reports(scam_json: DataFrame, scam_filing_json: DataFrame) -> DataFrame:
+    """Every reported address with the time of its first dated filing, or NULL."""
     pairs = scam_addresses(parse_scam_reports(scam_json))
     filings = scam_filing_json.select(F.from_json("doc", schemas.SCAM_FILING_SCHEMA).alias("f")).select("f.*")
     filed = (
@@ -252,10 +249,18 @@ def scam_report_lag(scam_json: DataFrame, scam_filing_json: DataFrame, tx_lines:
         .groupBy(F.col("scam_id").alias("id"))
         .agg(F.min("reported_at").alias("reported_at"))
     )
-    reported = pairs.join(filed, "id", "left").groupBy("address").agg(F.min("reported_at").alias("reported_at"))
+    return pairs.join(filed, "id", "left").groupBy("address").agg(F.min("reported_at").alias("reported_at"))
+
+
+def scam_report_lag(scam_json: DataFrame, scam_filing_json: DataFrame, tx_lines: DataFrame) -> DataFrame:
+    """Per scam address: its first received transfer, its first report and the days between them.
+
+    Days are negative where the report came first, and NULL where either is missing.
+    """
+    reported = first_reports(scam_json, scam_filing_json)
     received = (
         _valued_lines(tx_lines, positive=True, timed=True)
-        .join(F.broadcast(pairs.select("address").distinct()), F.col("recipient") == F.col("address"), "left_semi")
+        .join(F.broadcast(reported.select("address")), F.col("recipient") == F.col("address"), "left_semi")
         .groupBy(F.col("recipient").alias("address"))
         .agg(F.min("block_timestamp").alias("first_received_at"))
     )
