@@ -2,12 +2,14 @@
 
 A source's weight is its share of all tokens raised to an exponent, normalised.  Exponent 1 keeps the
 shares, 0 makes all sources equal.  The exponent is searched by interval halving until the weights
-reach a target entropy or no source repeats more often than allowed.  Each source's budget is then
-drawn in passes: documents are dealt into blocks of bounded size, every pass puts a block into a new
-random order, and the last pass stops where the block's part of the budget is used up.
+reach a target entropy or no source repeats more often than allowed.  The whole budget is then cut into blocks of
+equal size.  Each source's documents, in random order and repeated as often as its budget asks for, are laid
+evenly over all blocks by their running token total.  So every block holds every source by its weight, give or
+take a document, and a random order inside each block mixes them.
 
-A null source is a source of its own.  Documents without tokens follow their block and cost nothing;
-a source that has no others is left out.  Rows that repeat an id are drawn separately, side by side.
+A null source is a source of its own.  Documents without tokens cost nothing and stand with their neighbours;
+a source that has no others is left out.  Rows are ordered by all their columns, so null and repeated ids do not
+matter; rows that are equal throughout stand side by side and are drawn separately.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerlens.operators.timelines import running
+
 #: Exponents tried at once; each round narrows the interval by this factor.
 _TRIED = 16
 #: Sources up to which their weights are sent to every executor.
@@ -66,33 +70,44 @@ def source_weights(sizes: DataFrame, budget: float | None = None, entropy: float
 
 
 def mix_sources(
-    documents: DataFrame, tokens: str, doc_id: str = "doc_id", source: str = "source", budget: float | None = None,
+    documents: DataFrame, tokens: str, source: str = "source", budget: float | None = None,
     entropy: float | None = None, max_passes: float | None = 4.0, block_tokens: int = 1_000_000, seed: int = 0,
 ) -> DataFrame:
     """``documents`` as drawn for training, their sizes given by the column ``tokens``: a row for each
-    time a document is read, with ``mix_pass`` from 1, ``mix_block`` and ``mix_place``, its place in that block's order."""
+    time a document is read, with ``mix_pass`` from 1, ``mix_block`` from 0 and ``mix_place``.  Training reads the
+    blocks in order, and each block by ``mix_place``, a random number.  Blocks hold about ``block_tokens``."""
     added = ["mix_pass", "mix_block", "mix_place"]
-    rows = documents.drop(*added).select(
+    kept = documents.drop(*added)
+    hashed = [f.name for f in kept.schema if "map<" not in f.dataType.simpleString()]
+    rows = kept.select(
         F.struct("*").alias("document"),
         F.col(source).cast("string").alias("source"),
         F.coalesce(F.col(tokens), F.lit(0)).cast("long").alias("tokens"),
-        F.xxhash64(F.col(doc_id), F.lit(seed)).alias("chance"),
+        F.xxhash64(*[F.col(f"`{c}`") for c in hashed], F.lit(seed)).alias("chance"),
     )
     sizes = rows.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     plan = source_weights(sizes, budget, entropy, max_passes).select(
-        F.col("source").alias("name"), "passes", F.ceil(F.col("tokens") / block_tokens).alias("blocks")
+        F.col("source").alias("name"), "passes", F.col("tokens").alias("held"), F.ceil(F.col("tokens") / block_tokens).alias("parts")
     )
-    # a short list of sources meets the documents without moving them, hot sources included
     plan = plan.checkpoint(eager=True)
-    plan = F.broadcast(plan) if plan.count() <= MOST_BROADCAST else plan
-    drawn = rows.join(plan, F.col("source").eqNullSafe(F.col("name"))).select(
-        "document", "source", "tokens", "chance", "passes", F.pmod("chance", "blocks").alias("mix_block"),
-        F.explode(F.sequence(F.lit(1), F.ceil("passes").cast("int"))).alias("mix_pass"),
+    sources, drawn = plan.agg(F.count("*"), F.sum(F.col("passes") * F.col("held"))).first()
+    blocks = max(1, math.ceil((drawn or 0) / block_tokens))
+    # a short list of sources meets the documents without moving them, hot sources included
+    plan = F.broadcast(plan) if sources <= MOST_BROADCAST else plan
+    dealt = rows.join(plan, F.col("source").eqNullSafe(F.col("name"))).withColumn("part", F.pmod("chance", "parts"))
+
+    # running totals: of a source's earlier parts, and of the documents before this one in its part
+    sums = dealt.groupBy("source", "part").agg(F.sum("tokens").alias("own"))
+    sums = running(sums, "source", ["part"], {"total": ("sum", "own")}).select(
+        F.col("source").alias("_source"), F.col("part").alias("_part"), (F.col("total") - F.col("own")).alias("earlier")
+    )
+    order = Window.partitionBy("source", "part").orderBy("chance", "tokens")
+    inside = F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")
+    placed = dealt.join(sums, F.col("source").eqNullSafe(F.col("_source")) & (F.col("part") == F.col("_part"))).withColumn("inside", inside)
+    read = placed.select("*", F.explode(F.sequence(F.lit(1), F.ceil("passes").cast("int"))).alias("mix_pass"))
+    # a document is read if at least half of it fits the budget
+    middle = F.col("mix_pass") - 1 + (F.col("earlier") + F.col("inside") + F.col("tokens") / 2) / F.col("held")
+    block = F.least(F.floor(middle / F.col("passes") * blocks), F.lit(blocks - 1)).cast("long")
+    return read.where(middle <= F.col("passes")).select(
+        "document.*", "mix_pass", block.alias("mix_block"), F.xxhash64("chance", "mix_pass").alias("mix_place")
     )
-    drawn = drawn.withColumn("order", F.xxhash64("chance", "mix_pass"))
-    block = Window.partitionBy("source", "mix_block", "mix_pass")
-    ordered = block.orderBy("order", "tokens")
-    used = F.sum("tokens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens") / 2
-    drawn = drawn.withColumn("used", used).withColumn("held", F.sum("tokens").over(block)).withColumn("mix_place", F.row_number().over(ordered))
-    left = F.col("passes") - F.col("mix_pass") + 1
-    return drawn.where((left >= 1) | (F.col("used") <= left * F.col("held"))).select("document.*", *added)

@@ -1,18 +1,17 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained on labelled texts.  Both hold the ordinary vocabulary; the
-toxic one also holds the word parts that toxic texts share and ordinary ones lack.  A document is cut
+Two zstandard dictionaries are made from labelled texts.  Both hold the ordinary vocabulary; the
+toxic one also holds the word parts that toxic texts use much more often than ordinary ones.  A document is cut
 into windows of whole words and each window is compressed with either dictionary.  A window that the
-toxic dictionary makes shorter contains toxic wording; windows without any come out equally long,
-because everything else in the dictionaries is the same.  The largest saving of a document's windows
-is its evidence, and calibration on labelled texts turns it into a probability.
+toxic dictionary makes shorter contains toxic wording; most others come out equally long, because
+everything else stands at the same place in both dictionaries.  The share of such windows is a document's
+evidence, so one doubtful word in a long text counts little.  Calibration on labelled texts turns it into a probability.
 
 Null texts and texts without letters have no evidence and get the lowest score.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
@@ -26,19 +25,19 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import NON_ALPHANUMERIC, slices, split_words
 
-PART = 5
+PART = 4
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 @dataclass
 class ToxicityModel:
-    """``toxic`` and ``ordinary`` are dictionary contents; ``probability[d]`` is the calibrated
-    probability that a document whose largest saving is ``d`` bytes is toxic."""
+    """``toxic`` and ``ordinary`` are dictionary contents.  A document is as likely toxic as not if the share
+    of its windows with toxic wording is ``threshold``."""
 
     toxic: bytes
     ordinary: bytes
-    probability: np.ndarray
-    window_bytes: int = 128
+    threshold: float = 1.0
+    window_bytes: int = 64
 
     def __getstate__(self):
         return {k: v for k, v in self.__dict__.items() if k != "_compressors"}
@@ -46,21 +45,21 @@ class ToxicityModel:
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         out = []
-        for content in (self.ordinary, self.toxic + self.ordinary):
+        # the ordinary dictionary has a blank in place of the toxic parts, so all else costs the same
+        for content in (b"\n" * len(self.toxic) + self.ordinary, self.toxic + self.ordinary):
             settings = zstandard.ZstdCompressionParameters.from_level(
-                6, source_size=self.window_bytes, dict_size=len(content), min_match=4, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+                6, source_size=self.window_bytes, dict_size=len(content), min_match=5, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
                 write_content_size=0, write_checksum=0, write_dict_id=0,
             )
             trained = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             out.append(zstandard.ZstdCompressor(dict_data=trained, compression_params=settings))
         return out
 
-    def savings(self, texts: pa.Array) -> np.ndarray:
-        """The largest saving in bytes over the windows of each text, at least 0."""
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        """The share of each text's windows that hold toxic wording, counting one window more than there are."""
         words = split_words(pa.array([(t or "").lower() for t in texts.to_pylist()], pa.string()), NON_ALPHANUMERIC)
-        best = np.zeros(len(texts), np.int64)
         if not len(words.begin):
-            return best
+            return np.zeros(len(texts))
         # words with one space before each, so that windows do not depend on punctuation
         sizes = words.end - words.begin + 1
         ends = np.cumsum(sizes)
@@ -75,11 +74,11 @@ class ToxicityModel:
         segments = np.stack([begins, stops - begins], axis=1).astype(np.uint64)
         frames = zstandard.BufferWithSegments(line.tobytes(), segments.tobytes())
         ordinary, toxic = (_lengths(c.multi_compress_to_buffer(frames)) for c in self._compressors)
-        np.maximum.at(best, text_no[first], ordinary - toxic)
-        return best
+        found = np.bincount(text_no[first], ordinary > toxic, len(texts))
+        return found / (np.bincount(text_no[first], minlength=len(texts)) + 1)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return self.probability[np.minimum(self.savings(texts), len(self.probability) - 1)]
+        return 1 / (1 + np.exp(4 - 4 * self.evidence(texts) / self.threshold))
 
 
 def _lengths(frames: zstandard.BufferWithSegmentsCollection) -> np.ndarray:
@@ -88,38 +87,41 @@ def _lengths(frames: zstandard.BufferWithSegmentsCollection) -> np.ndarray:
 
 def _parts(word: str) -> set[str]:
     word = " " + word
-    return {word[i : i + PART] for i in range(len(word) - PART + 1)}
+    return {word[i : i + PART] for i in range(len(word) - PART + 1)} or {word}
 
 
-def toxic_fragments(toxic: list[str], ordinary: list[str], most: int = 400, ratio: float = 20.0) -> list[str]:
+def toxic_fragments(toxic: list[str], ordinary: list[str], ratio: float = 5.0) -> list[str]:
     """Word parts typical of ``toxic`` texts, most telling first.
 
-    A part qualifies if its share of toxic texts is ``ratio`` times its share of ordinary ones.  Parts
+    A part qualifies if its share of all words in toxic texts is ``ratio`` times its share in ordinary ones.  Parts
     are taken greedily.  Words that a part explains no longer count for others, so endings that merely
     follow a telling stem are left out; and texts count half as much for each part already taken
     from them, so the other words of widely copied toxic texts are left out too.  Parts stop at a weight
     of three texts and half a hundredth of all.  Each part grows to what nine tenths of its words share.
     """
     places: dict[str, set[int]] = defaultdict(set)
-    in_ordinary: Counter[str] = Counter()
+    in_toxic: Counter[str] = Counter()
     for i, text in enumerate(toxic):
         for word in _WORD.findall(text.lower()):
             places[word].add(i)
-    for text in ordinary:
-        in_ordinary.update(set().union(*map(_parts, set(_WORD.findall(text.lower())))))
+            in_toxic[word] += 1
+    in_ordinary: Counter[str] = Counter()
+    for word, count in Counter(w for text in ordinary for w in _WORD.findall(text.lower())).items():
+        for part in _parts(word):
+            in_ordinary[part] += count
+    words, ordinary_words = in_toxic.total(), max(sum(len(_WORD.findall(text)) for text in ordinary), 1)
     holders: dict[str, set[str]] = defaultdict(set)
     for word in places:
         for part in _parts(word):
             holders[part].add(word)
     least = max(3, 0.005 * len(toxic))
-    telling = {}
-    for part, held in holders.items():
-        count = len(set().union(*(places[w] for w in held))) if sum(len(places[w]) for w in held) >= least else 0
-        if count >= least and count / len(toxic) >= ratio * (in_ordinary[part] + 0.5) / max(len(ordinary), 1):
-            telling[part] = held
+    telling = {
+        part: held for part, held in holders.items()
+        if (count := sum(in_toxic[w] for w in held)) >= least and count / words >= ratio * (in_ordinary[part] + 1) / ordinary_words
+    }
     weight = np.ones(len(toxic))
     fragments: list[str] = []
-    while len(fragments) < most:
+    while telling:
         texts = {part: set().union(*(places[w] for w in held)) for part, held in telling.items() if held}
         worth = {part: float(weight[list(found)].sum()) for part, found in texts.items()}
         # among equals the part at the start of a word goes first: stems stand before endings
@@ -150,47 +152,51 @@ def _extended(part: str, held: dict[str, int]) -> str:
 
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
-    max_toxic: int = 2_000, max_ordinary: int = 6_000,
+    max_toxic: int = 2_000, max_ordinary: int = 6_000, max_characters: int = 20_000_000,
 ) -> ToxicityModel:
-    """Trains the dictionaries and the calibration on labelled ``documents``.
+    """Makes the dictionaries and the calibration from labelled ``documents``.
 
     ``labels`` has a row per labelled id.  About ``max_toxic`` and ``max_ordinary`` of them are chosen
-    by a hash of the id, with their whole texts; this bounds what is broadcast and what reaches the
-    driver.  A quarter of the sample only calibrates.
+    by a hash of the id, or as many as have ``max_characters`` in all; so what is broadcast and what reaches the
+    driver is bounded.  Whole texts are read.  Without toxic or without ordinary texts, nothing is found toxic.
     """
+    texts = documents.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     rows = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("toxic"))
-    sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    sizes = {
+        r.toxic: (r.texts, r.characters) for r in
+        texts.select("id", F.char_length("text").alias("n")).join(rows, "id").groupBy("toxic").agg(F.count("*").alias("texts"), F.sum("n").alias("characters")).collect()
+    }
     steps = 1_000_000
+    limits = {}
+    for kind, most in ((1, max_toxic), (0, max_ordinary)):
+        count, characters = sizes.get(kind, (0, 0))
+        limits[kind] = int(steps * min(1.0, most / max(count, 1), max_characters / 2 / max(characters, 1)))
     chance = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(steps))
-    limits = {k: int(steps * min(1.0, most / max(sizes.get(k, 0), 1))) for k, most in ((1, max_toxic), (0, max_ordinary))}
     chosen = rows.where(F.when(F.col("toxic") == 1, chance < limits[1]).otherwise(chance < limits[0]))
-    joined = documents.where(F.col(text).isNotNull()).join(F.broadcast(chosen), documents[doc_id] == chosen["id"])
-    part = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(4)) > 0
-    sample = joined.select(F.col(text).alias("text"), "toxic", part.alias("fit")).toArrow().to_pylist()
-    fitted = [r for r in sample if r["fit"]]
-    toxic, ordinary = ([r["text"] for r in fitted if r["toxic"] == k] for k in (1, 0))
+    sample = texts.join(F.broadcast(chosen), "id").select("text", "toxic").toArrow().to_pylist()
+    toxic, ordinary = (sorted({r["text"] for r in sample if r["toxic"] == k}) for k in (1, 0))
     fragments = toxic_fragments(toxic, ordinary)
     common: Counter[str] = Counter()
     for content in ordinary:
         common.update(set(_WORD.findall(content.lower())))
-    usual = [w for w, _ in common.most_common(6_000) if not any(f.strip() in w for f in fragments)]
-    model = ToxicityModel(
-        # what is most frequent stands last, where references to it are shortest
-        "".join(f + "\n" for f in reversed(fragments)).encode(), "".join(" " + w for w in reversed(usual)).encode(), np.zeros(1)
-    )
-    model.probability = _calibrated(model, [r for r in sample if not r["fit"]] or sample)
+    usual = [w for w, _ in sorted(common.items(), key=lambda x: (-x[1], x[0]))[:2_000] if not any(f.strip() in w for f in fragments)]
+    # what is most frequent stands last, where references to it are shortest
+    model = ToxicityModel("".join(f + "\n" for f in reversed(fragments)).encode(), "".join(" " + w for w in reversed(usual)).encode())
+    model.threshold = _threshold(model.evidence(pa.array([r["text"] for r in sample], pa.string())), np.array([r["toxic"] for r in sample], bool))
     return model
 
 
-def _calibrated(model: ToxicityModel, sample: list[dict]) -> np.ndarray:
-    """A logistic curve over savings, 0.5 at the threshold with the fewest errors on ``sample``,
-    counting either label as a half of all errors."""
-    savings = model.savings(pa.array([r["text"] for r in sample], pa.string())) if sample else np.zeros(0, np.int64)
-    labels = np.array([r["toxic"] for r in sample], bool)
-    highest = int(savings.max(initial=0)) + 1
-    errors = [np.mean(savings[labels] < t) + np.mean(savings[~labels] >= t) if labels.any() and not labels.all() else t for t in range(1, highest + 1)]
-    threshold = 1 + int(np.argmin(errors)) if errors else 1
-    return np.array([1 / (1 + math.exp(threshold - 0.5 - d)) for d in range(highest + 32)])
+def _threshold(evidence: np.ndarray, labels: np.ndarray) -> float:
+    """Where the fewest errors are made, counting either label as a half of all errors."""
+    if labels.all() or not labels.any():
+        return 1.0
+    levels = np.unique(np.append(evidence, 0))
+    missed = np.searchsorted(np.sort(evidence[labels]), levels[1:]) / labels.sum()
+    flagged = 1 - np.searchsorted(np.sort(evidence[~labels]), levels[1:]) / (~labels).sum()
+    if not len(missed):
+        return 1.0
+    best = int(np.argmin(missed + flagged))
+    return float(levels[best] + levels[best + 1]) / 2
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity") -> DataFrame:

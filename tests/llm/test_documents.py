@@ -208,6 +208,18 @@ def test_mixing_meets_repetition_limit_and_budget(spark):
     assert mixing.mix_sources(frame.limit(0), "size").count() == 0
 
 
+def test_every_block_holds_the_target_weights(spark):
+    # one document in ten is from a small source that is read several times; ids are null or repeated
+    data = [(None if i % 3 else i // 9, "small" if i % 10 == 0 else "big", 50 + i % 101, f"row {i}") for i in range(20_000)]
+    frame = spark.createDataFrame(data, "doc_id long, source string, size long, mix_block string").repartition(3)
+    frame = frame.withColumnRenamed("mix_block", "text")
+    weights = {r.source: r.weight for r in mixing.source_weights(frame.groupBy("source").agg(F.sum("size").alias("tokens")), entropy=0.95).collect()}
+    drawn = mixing.mix_sources(frame, "size", entropy=0.95, block_tokens=100_000).groupBy("mix_block").pivot("source").agg(F.sum("size")).collect()
+    assert len(drawn) == 20 and weights["small"] > 0.3
+    for row in drawn:
+        assert abs(row.small / (row.small + row.big) - weights["small"]) < 0.01 and abs(row.small + row.big - 100_000) < 1_500
+
+
 def test_stages_keep_extra_columns(documents):
     clashing = documents.withColumn("fingerprint", F.lit("own")).withColumn("node", F.lit(1))
     assert near_copies.drop_near_copies(clashing).columns == clashing.columns
