@@ -163,19 +163,25 @@ def build_model(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageMod
     return model
 
 
+def _without_languages() -> LanguageModel:
+    none = np.zeros(0)
+    return LanguageModel([], [], [], [], [], none, none, none)
+
+
 def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang", max_characters: int = 1_500_000) -> LanguageModel:
     """Fits and calibrates models on a sample of ``labelled`` texts with a non-null language.
 
     The sample holds whole texts, chosen by a hash of the text, of about ``max_characters`` per
     language; so the n-gram tables that reach the driver have a size that does not grow with the
-    corpus.  A fifth of the sample only calibrates the rejection limits.
+    corpus.  A fifth of the sample only calibrates the rejection limits.  Without any labelled text that has
+    letters, the model knows no language and rejects every text.
     """
     rows = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
         F.col(language).cast("string").alias("language"), F.col(text).alias("text")
     )
     sizes = {r.language: r.size for r in rows.groupBy("language").agg(F.sum(F.length("text")).alias("size")).collect()}
     if not any(sizes.values()):
-        raise ValueError("no labelled text to learn languages from")
+        return _without_languages()
     steps = 1_000_000
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(steps, int(steps * max_characters / max(n, 1)) + 1))])
     chance = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(steps))
@@ -204,7 +210,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
     names = np.array(grams["language"].to_pylist(), object)
     codes, numbers = grams["gram"].to_numpy().view(np.uint64), grams["number"].to_numpy()
     if not len(names):
-        raise ValueError("no labelled text with letters to learn languages from")
+        return _without_languages()
     model = build_model({name: (codes[names == name], numbers[names == name]) for name in set(names)})
     calibrate(model, sample.where("NOT fit"))
     return model
@@ -279,6 +285,10 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
 
 
 def score_texts(texts: list[str | None], model: LanguageModel) -> tuple:
+    if not model.languages:
+        letters = np.bincount(letter_ngrams(texts)[1], minlength=len(texts))
+        nothing = np.zeros(len(texts))
+        return [UNDETERMINED] * len(texts), nothing, np.ones(len(texts), bool), nothing, letters
     entropies, letters = model.cross_entropies(texts)
     best = np.argmin(entropies, axis=1)
     lowest = entropies[np.arange(len(texts)), best]

@@ -24,16 +24,25 @@ PHRASES = {
     "apache-2": "apache license version 2",
     "cc-by-nc": "cc by nc",
 }
-#: Notices of public licenses, recognised also with some words changed.
+#: Each has the three words that tell it from its neighbours, if any; they must stand in the text unchanged.
 NOTICES = [
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software"),
-    ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license you may obtain a copy of the license at"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
-    ("gpl-3", "licensed under the gnu general public license version 3"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by-sa", "licensed under a creative commons attribution sharealike"),
+    ("mit", None, "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software"),
+    ("apache-2", "license version 2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license you may obtain a copy of the license at"),
+    ("bsd", None, "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("isc", None, "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("gpl", "gnu general public", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    ("lgpl", "gnu lesser general", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("agpl", "gnu affero general", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation"),
+    ("mpl-2", None, "this source code form is subject to the terms of the mozilla public license v 2 0"),
+]
+#: Names of licenses that differ from each other by a word or a number, so all of their words must stand in a row.
+NAMES = [
+    *[(f"{short}-{n}", f"gnu {full} public license {version}") for short, full in (("gpl", "general"), ("lgpl", "lesser general"), ("agpl", "affero general"))
+      for n in "23" for version in (f"version {n}", f"v{n}")],
+    *[(label, f"commons attribution {terms}{end}") for label, terms in (
+        ("cc-by", ""), ("cc-by-sa", "sharealike "), ("cc-by-nc", "noncommercial "), ("cc-by-nd", "noderivatives "),
+        ("cc-by-nc-sa", "noncommercial sharealike "), ("cc-by-nc-nd", "noncommercial noderivatives "),
+    ) for end in ("2", "3", "4", "license", "international")],
 ]
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -51,11 +60,15 @@ def _runs(words):
 
 def _templates(spark: SparkSession) -> DataFrame:
     """A row per run of each template, and one that meets every text once."""
-    rows = [(label, phrase, True) for label, phrase in PHRASES.items()] + [(label, notice, False) for label, notice in NOTICES]
-    table = spark.createDataFrame(rows, "label string, notice string, phrase boolean")
+    rows = [(label, phrase, True, True, None) for label, phrase in PHRASES.items()]
+    rows += [(label, name, False, True, None) for label, name in NAMES] + [(label, notice, False, False, key) for label, key, notice in NOTICES]
+    table = spark.createDataFrame(rows, "label string, notice string, phrase boolean, exact boolean, key string")
     table = table.withColumn("terms", _words(F.col("notice"))).withColumn("total", F.size("terms") - RUN + 1)
-    runs = table.select("label", "notice", "phrase", "total", "terms", F.posexplode(_runs(F.col("terms"))).alias("place", "hash"))
-    runs = runs.where("place > 0").select("hash", "label", "notice", "phrase", "total", "place", F.expr(f"slice(terms, place, {RUN})").alias("expected"))
+    runs = table.select("label", "notice", "phrase", "exact", "key", "total", "terms", F.posexplode(_runs(F.col("terms"))).alias("place", "hash"))
+    expected = F.slice("terms", F.col("place"), RUN)
+    # a notice without a key has it everywhere
+    keyed = F.coalesce(F.array_join(expected, " ") == F.col("key"), F.lit(True)).alias("keyed")
+    runs = runs.where("place > 0").select("hash", "label", "notice", "phrase", "exact", "total", "place", keyed, expected.alias("expected"))
     text = spark.range(1).select(F.lit(0).cast("long").alias("hash"), *[F.lit(None).cast(runs.schema[c].dataType).alias(c) for c in runs.columns[1:]])
     return runs.union(text)
 
@@ -63,7 +76,7 @@ def _templates(spark: SparkSession) -> DataFrame:
 def license_spans(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", min_share: float = 0.7, shift: int = 3) -> DataFrame:
     """One row per row of ``documents``: its id, ``n_words`` and ``spans``.
 
-    A span has ``label``, ``begin`` and ``end`` in words, ``phrase`` (true for an exact phrase) and
+    A span has ``label``, ``begin`` and ``end`` in words, ``phrase`` (true for one of PHRASES) and
     ``share``, the part of the template's runs found in it, at least ``min_share``.  Diagonals up to
     ``shift`` words apart are merged.
     """
@@ -72,27 +85,27 @@ def license_spans(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     templates = _templates(documents.sparkSession)
     same = (runs.hash == templates.hash) & (F.expr(f"expected IS NULL OR slice(words, greatest(at, 1), {RUN}) = expected"))
     votes = runs.join(F.broadcast(templates), same).select(
-        "row", "doc_id", "label", "notice", "phrase", "total", "place", (F.col("at") - 1).alias("begin"),
+        "row", "doc_id", "label", "notice", "phrase", "exact", "keyed", "total", "place", (F.col("at") - 1).alias("begin"),
         F.when(F.col("label").isNull(), F.size("words")).alias("n_words"),
     )
     votes = votes.where("label IS NULL OR begin >= 0").checkpoint(eager=True)
     diagonals = (
         votes.where("label IS NOT NULL")
-        .groupBy("row", "label", "notice", "phrase", "total", (F.col("begin") - F.col("place") + 1).alias("diagonal"))
-        .agg(F.count("*").alias("votes"), F.min("begin").alias("low"), F.max("begin").alias("high"))
+        .groupBy("row", "label", "notice", "phrase", "exact", "total", (F.col("begin") - F.col("place") + 1).alias("diagonal"))
+        .agg(F.count("*").alias("votes"), F.min("begin").alias("low"), F.max("begin").alias("high"), F.max("keyed").alias("keyed"))
     )
-    exact = diagonals.where("phrase AND votes = total").select(
+    exact = diagonals.where("exact AND votes = total").select(
         "row", "label", F.col("low").alias("begin"), (F.col("high") + RUN).alias("end"), "phrase", F.lit(1.0).alias("share")
     )
     order = Window.partitionBy("row", "label", "notice").orderBy("low", "diagonal")
     apart = (F.abs(F.col("diagonal") - F.lag("diagonal").over(order)) > shift) | (F.col("low") > F.lag("high").over(order) + RUN + shift)
-    chained = diagonals.where("NOT phrase").withColumn("_new", F.when(apart, 1).otherwise(0))
+    chained = diagonals.where("NOT exact").withColumn("_new", F.when(apart, 1).otherwise(0))
     chained = chained.withColumn("_chain", F.sum("_new").over(order))
     merged = chained.groupBy("row", "label", "notice", "_chain", "total").agg(
-        F.sum("votes").alias("votes"), F.min("low").alias("begin"), (F.max("high") + RUN).alias("end")
+        F.sum("votes").alias("votes"), F.min("low").alias("begin"), (F.max("high") + RUN).alias("end"), F.max("keyed").alias("keyed")
     )
-    near = merged.select("row", "label", "begin", "end", F.lit(False).alias("phrase"), F.least(F.lit(1.0), F.col("votes") / F.col("total")).alias("share"))
-    spans = exact.union(near.where(F.col("share") >= min_share))
+    near = merged.where(F.col("keyed") & (F.col("votes") >= min_share * F.col("total"))).select("row", "label", "begin", "end", F.lit(False).alias("phrase"), F.least(F.lit(1.0), F.col("votes") / F.col("total")).alias("share"))
+    spans = exact.union(near)
     found = spans.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("begin", "end", "label", "phrase", "share"))).alias("spans"))
     none = F.array().cast(found.schema["spans"].dataType)
     texts = votes.where("label IS NULL").select("row", "doc_id", "n_words")

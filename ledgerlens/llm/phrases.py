@@ -24,7 +24,7 @@ _STRIDE = np.int64(1) << np.int64(32)
 
 
 def phrase_index(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Writes the index of ``documents`` to the shared folder and returns it.
+    """Writes the index of ``documents``, whose ids are whole numbers or null, to the shared folder and returns it.
 
     Words are runs of ASCII letters and digits and non-ASCII characters, with ASCII letters in lower
     case.  Columns: ``documents`` and ``first``, each document's id and first word number, with

@@ -99,5 +99,5 @@ def redact_live_secrets(
     spans = secret_spans(keyed, "key", "text", "repository")
     live = spans.where(F.exists("spans", lambda s: s["live"])).select(F.col("doc_id").alias("_live")).distinct()
     joined = documents.join(live, key == live["_live"], "left")
-    masked = F.when(F.col("_live").isNotNull(), F.regexp_replace(F.col(text), ANY, mask)).otherwise(F.col(text))
-    return joined.withColumn(text, masked).select(*documents.columns)
+    masked = F.when(live["_live"].isNotNull(), F.regexp_replace(documents[text], ANY, mask)).otherwise(documents[text])
+    return joined.select(*[masked.alias(c) if c == text else documents[c] for c in documents.columns])

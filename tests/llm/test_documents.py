@@ -129,7 +129,7 @@ def test_secrets_are_live_unless_many_owners_hold_them(spark):
 
 
 def test_licenses_by_phrase_and_by_changed_notice(spark):
-    notice = licenses.NOTICES[0][1].split()
+    notice = licenses.NOTICES[0][2].split()
     changed = " ".join(notice[:20] + ["really"] + notice[20:])
     data = [(1, "Released under the MIT License. Under the MIT license"), (2, changed), (3, "the mit license under"), (4, None), (5, "CC BY-NC 4.0")]
     got = {r.doc_id: r for r in licenses.license_spans(spark.createDataFrame(data, "doc_id long, text string")).collect()}
@@ -138,6 +138,38 @@ def test_licenses_by_phrase_and_by_changed_notice(spark):
     assert got[3].spans == got[4].spans == [] and got[4].n_words == 0 and got[5].spans[0].label == "cc-by-nc"
 
 
+def test_licenses_that_differ_by_a_word_are_told_apart(spark):
+    long = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation"
+    texts = {
+        "Licensed under a Creative Commons Attribution 4.0 International license": "cc-by",
+        "Licensed under a Creative Commons Attribution-ShareAlike license": "cc-by-sa",
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 license": "cc-by-nc",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 3.0": "cc-by-nc-sa",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl-3",
+        "This work is licensed under the GNU General Public License version 2": "gpl-2",
+        "Licensed under the GNU Lesser General Public License version 3": "lgpl-3",
+        "This program is free software: " + long.format("General"): "gpl",
+        "This library is free software; " + long.format("Lesser General"): "lgpl",
+        "Licensed under the general terms, version 3 of the public license": None,
+    }
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: {s.label for s in r.spans} for r in licenses.license_spans(frame).collect()}
+    assert [got[i] for i in range(len(texts))] == [{label} - {None} for label in texts.values()]
+
+
+def test_phrases_are_found_wherever_their_words_stand_in_a_row(spark):
+    chance = random.Random(9)
+    terms = sorted({w for phrase in licenses.PHRASES.values() for w in phrase.split()})
+    texts = [" ".join(chance.choices(terms, k=600)) + chance.choice(["", " Under the MIT-License!", " CC-BY-NC"]) for _ in range(40)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in licenses.license_spans(frame).collect():
+        words = re.findall(r"[a-z0-9]+", texts[row.doc_id].lower())
+        places = [
+            (at, at + len(p.split()), label) for label, p in licenses.PHRASES.items() for at in range(len(words)) if words[at : at + len(p.split())] == p.split()
+        ]
+        assert sorted((s.begin, s.end, s.label) for s in row.spans if s.phrase) == sorted(places)
+
+
 def test_longest_match_counts_equal_greedy_splitting():
     chance = random.Random(3)
     pieces = {tuple(chance.choices((97, 98, 99), k=chance.randint(1, 5))) for _ in range(40)} | {(97,), (98,), (99,), (token_counts.WORD_END,)}
