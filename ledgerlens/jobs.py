@@ -17,7 +17,7 @@ from ledgerlens.functions.pieces import in_timestamp_range
 from ledgerlens.plans import addresses, contracts, exports, flows, gas, graph, learning, miners, outcomes, quality, scams, volume
 from ledgerlens.plans.exports import write_text_report
 from ledgerlens.session import fresh_folder, output_root
-from ledgerlens.sinks.files import run_folder, run_stamp, write_table
+from ledgerlens.sinks.files import run_folder, run_stamp, write_sorted_by, write_table
 from ledgerlens.sinks.layouts import numbered_lines
 from ledgerlens.sources.lines import read_table
 from ledgerlens.sources.receipts import current_receipts, reject_receipt_lines
@@ -545,3 +545,21 @@ def fifo_holding_times(spark: SparkSession, root: str) -> DataFrame:
 
 def rapid_pass_through_transfers(spark: SparkSession, root: str) -> DataFrame:
     return flows.rapid_pass_through_transfers(_moves(spark, root), _receipts(spark, root))
+
+
+def sender_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return flows.sender_activity_sessions(_transactions(spark, root, "block_timestamp", "from_address", "value"))
+
+
+def value_cube(spark: SparkSession, root: str) -> DataFrame:
+    transactions = _transactions(spark, root, "block_timestamp", "to_address", "value", "gas_price")
+    return flows.value_cube(transactions, _contracts(spark, root), _receipts(spark, root))
+
+
+def ledger_by_address(spark: SparkSession, root: str) -> DataFrame:
+    """The whole ledger stored by address, for looking up one address's history."""
+    transactions = _transactions(spark, root, "block_number", "block_timestamp", "from_address", "to_address", "value")
+    path = write_sorted_by(
+        flows.address_entries(transactions), run_folder(output_root(spark), "ledger_by_address", run_stamp()), "address", "block_number", "hash"
+    )
+    return spark.read.parquet(path)

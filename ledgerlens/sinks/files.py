@@ -35,6 +35,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
+def write_sorted_by(df: DataFrame, path: str, key: str, *then: str, row_group_bytes: int = 16 * 2**20) -> str:
+    """Write a table as Parquet in a new folder so that a lookup of one ``key`` reads only a small part of it.
+
+    Files hold ranges of keys, so most are ruled out by their smallest and largest key; a busy key fills several
+    files.  Bloom filters rule out row groups that span a key without holding it.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(tasks, key, *then).sortWithinPartitions(key, *then)
+    writer = ranged.write.mode("errorifexists").option(f"parquet.bloom.filter.enabled#{key}", "true")
+    writer.option("parquet.block.size", row_group_bytes).parquet(path)
+    return path
+
+
 def run_folder(root: str, name: str, stamp: str) -> str:
     """Where report ``name`` of the run with ``stamp`` lives under ``root``."""
     return f"{root.rstrip('/')}/{name}_{stamp}"

@@ -3,9 +3,12 @@
 import random
 from collections import defaultdict, deque
 
+import pyarrow.parquet as pq
+
 from ledgerlens.operators.timelines import as_of_join, running
 from ledgerlens.plans import flows
 from ledgerlens.plans.quality import dedupe_transactions
+from ledgerlens.sinks.files import write_sorted_by
 from tests.fixtures import lines_frame
 
 
@@ -87,3 +90,26 @@ def test_pass_through_equals_comparing_all_transfers(spark):
             expected.append((h, recipient, value, time, len(onward), sum(r[5] for r in onward), min(r[6] for r in onward) - time))
     got = [(r.hash, r.address, int(r.value), *r[3:5], int(r.onward_wei), r.seconds_to_first) for r in flows.rapid_pass_through_transfers(*frames(spark, rows)).collect()]
     assert any(r[6] == 3600 for r in expected) and sorted(got) == sorted(expected)
+
+
+def test_a_late_transaction_joins_two_sessions(spark):
+    rows = [("t1", "a", 0, 1), ("t2", "a", 3600, 2), ("t3", "a", 7199, None), ("t4", "b", 5, 7), ("t5", None, 5, 7)]
+    late = ("t6", "a", 1800, 4)
+
+    def sessions(data):
+        frame = spark.createDataFrame(data, "hash string, from_address string, block_timestamp long, value long")
+        return sorted((r.address, r.session_start, r.session_end, r.transactions, int(r.total_wei)) for r in flows.sender_activity_sessions(frame).collect())
+
+    assert sessions(rows) == [("a", 0, 0, 1, 1), ("a", 3600, 7199, 2, 2), ("b", 5, 5, 1, 7)]
+    assert sessions([*rows, late]) == [("a", 0, 7199, 4, 7), ("b", 5, 5, 1, 7)]
+
+
+def test_a_lookup_by_key_reads_few_row_groups(spark, tmp_path):
+    entries = spark.range(200_000).selectExpr("sha2(string(if(id % 10 = 0, 0, id % 5000)), 256) AS address", "id AS block_number", "repeat('x', 20) AS hash")
+    path = write_sorted_by(entries, f"{tmp_path}/entries", "address", "block_number", row_group_bytes=2**18)
+    wanted = entries.where("block_number = 1234").first().address
+    groups = [f.metadata.row_group(i) for f in map(pq.ParquetFile, tmp_path.glob("entries/*.parquet")) for i in range(f.metadata.num_row_groups)]
+    statistics = [g.column(0).statistics for g in groups]
+    held = [s.min <= wanted <= s.max for s in statistics]
+    assert len(groups) >= 8 and sum(held) <= 2
+    assert spark.read.parquet(path).where(f"address = '{wanted}'").count() == 40
