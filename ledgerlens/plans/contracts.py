@@ -188,12 +188,13 @@ def duplicate_bytecode_groups(contract_lines: DataFrame) -> DataFrame:
     """Code shared by two or more distinct contract addresses, grouped by its SHA-256.
 
     Grouping on the 64-character digest instead of the code itself keeps the shuffle key small
-    for code of up to tens of thousands of characters.
+    for code of up to tens of thousands of characters.  An empty code is a code too.
     """
-    code = current_contracts(contract_lines, ["bytecode"]).where(F.col("bytecode").isNotNull()).select(
+    bytecode = F.coalesce("bytecode", F.lit(""))
+    code = current_contracts(contract_lines, ["bytecode"]).select(
         "address",
-        F.sha2(F.col("bytecode"), 256).alias("bytecode_sha256"),
-        F.length("bytecode").alias("bytecode_length"),
+        F.sha2(bytecode, 256).alias("bytecode_sha256"),
+        F.length(bytecode).alias("bytecode_length"),
     )
     groups = code.groupBy("bytecode_sha256").agg(
         F.first("bytecode_length").cast("int").alias("bytecode_length"),

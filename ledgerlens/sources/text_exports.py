@@ -14,6 +14,20 @@ from pyspark.sql import functions as F
 from ledgerlens.session import fresh_folder
 
 
+_SRC_FILE = r"([^/]+/[^/]+/[^/]+)$"
+
+
+def scan_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """``src_file`` and ``line`` for every line of the CSV files under ``path``, read directly whenever the result is used.
+
+    Only ``\\n`` ends a line.  ``line_no`` is NULL.  That is enough for every report that does not ask which of several
+    lines came first; those need :func:`read_export_files`.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    name = F.regexp_extract("_metadata.file_path", _SRC_FILE, 1).alias("src_file")
+    return files.select(name, F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+
+
 def read_export_files(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:
     """``src_file``, ``line_no`` and ``line`` for every line of the CSV files under ``path``.
 
@@ -39,7 +53,7 @@ def read_export_files(spark: SparkSession, path: str, line_sep: str | None = "\n
     splits = lines.groupBy("file_path", "split").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("n"))
     starts = splits.select("file_path", "split", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
     return lines.join(starts, ["file_path", "split"]).select(
-        F.regexp_extract("file_path", r"([^/]+/[^/]+/[^/]+)$", 1).alias("src_file"),
+        F.regexp_extract("file_path", _SRC_FILE, 1).alias("src_file"),
         (F.col("start") + F.col("position") - F.col("first") + 1).alias("line_no"),
         "line",
     )

@@ -3,10 +3,10 @@
 import os
 import tempfile
 
-from ledgerlens.plans import gas, volume
-from ledgerlens.sources.text_exports import read_export_files
+from ledgerlens.plans import contracts, gas, miners, volume
+from ledgerlens.sources.text_exports import read_export_files, scan_export_files
 from tests.compare import assert_same_rows
-from tests.fixtures import TX_LINES, lines_frame
+from tests.fixtures import BLOCK_LINES, CONTRACT_LINES, TX_LINES, lines_frame
 
 
 def write_exports(folder, files):
@@ -74,3 +74,22 @@ def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark):
     finally:
         spark.conf.set(setting, before)
     assert [(r.line_no, r.line) for r in rows] == [(i + 1, line) for i, line in enumerate(lines)]
+
+
+def test_reports_scan_export_files_without_copying_them(spark):
+    folder = tempfile.mkdtemp(prefix="ledgerlens-exports-")
+    tables = {"transactions": TX_LINES, "blocks": BLOCK_LINES, "contracts": CONTRACT_LINES}
+    write_exports(folder, [(f"{name}/export_date=2019-01-03/file-000-00001.csv", lines, "\r\n") for name, lines in tables.items()])
+    tx, blocks, known = (scan_export_files(spark, f"{folder}/{name}") for name in tables)
+    stored = {name: lines_frame(spark, [line + "\r" for line in lines]) for name, lines in tables.items()}
+
+    def reports(tx, blocks, known):
+        return [
+            volume.monthly_transaction_count(tx), volume.monthly_average_value(tx), contracts.top_contracts_by_value(tx, known),
+            miners.top_miners_by_size(blocks), gas.weekly_average_gas_price(tx), gas.weekly_gas_by_recipient_type(tx, known),
+        ]
+
+    for scanned, expected in zip(reports(tx, blocks, known), reports(*stored.values())):
+        plan = scanned._jdf.queryExecution().executedPlan().toString()
+        assert "FileScan text" in plan and "FileScan parquet" not in plan
+        assert_same_rows([tuple(r) for r in scanned.collect()], [tuple(r) for r in expected.collect()])

@@ -147,3 +147,9 @@ def test_contract_selector_index(spark):
     first = ['0xa,0x60,"0x01, 0x01,0x02",true,1', '0xb,0x60,"0x01,",false,1', "0xc,0x60, 0x01,true,1"]
     lines = lines_frame(spark, first, "a").union(lines_frame(spark, ['0xa,0x60,"0x02",false,1'], "b"))
     assert rows(contracts.contract_selector_index(lines)) == {("0x01", 2, 1), ("0x02", 1, 0)}
+
+
+def test_an_empty_code_is_shared_like_any_other(spark):
+    lines = lines_frame(spark, ['0xa,,"0x1,0x2",true,1', '0xb,,"0x1,0x2",true,1', "0xc,0x60,0x1,true,1"])
+    rows = [(r.bytecode_length, r.contract_count, r.first_address) for r in contracts.duplicate_bytecode_groups(lines).collect()]
+    assert rows == [(0, 2, "0xa")]
