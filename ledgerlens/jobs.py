@@ -9,12 +9,15 @@ they read back from it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import month_label, utc_day
 from ledgerlens.functions.pieces import in_timestamp_range
-from ledgerlens.plans import addresses, contracts, exports, flows, gas, graph, learning, miners, outcomes, quality, scams, volume
+from ledgerlens.plans import addresses, calls, contracts, exports, flows, gas, graph, learning, miners, outcomes, quality, scams, summaries, volume
 from ledgerlens.plans.exports import write_text_report
 from ledgerlens.session import fresh_folder, output_root
 from ledgerlens.sinks.files import run_folder, run_stamp, write_sorted_by, write_table
@@ -24,6 +27,8 @@ from ledgerlens.sources.receipts import current_receipts, reject_receipt_lines
 from ledgerlens.sources.scams import parse_scam_reports
 from ledgerlens.sources.text_exports import read_export_files
 from ledgerlens.streaming import jobs as streaming
+from ledgerlens.streaming.blocks import transactions_with_blocks
+from ledgerlens.streaming.silence import dormant_address_alerts
 from ledgerlens.streaming.sources import stream_table
 
 
@@ -300,6 +305,10 @@ def block_transaction_count_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.block_transaction_count_check(_blocks(spark, root), _tx(spark, root))
 
 
+def block_export_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return quality.block_export_gaps(_blocks(spark, root))
+
+
 def export_lag_histogram(spark: SparkSession, root: str) -> DataFrame:
     return quality.export_lag_histogram(_tx(spark, root))
 
@@ -469,6 +478,18 @@ def streaming_scam_alerts(spark: SparkSession, root: str, state_folder: str | No
     )
 
 
+def streaming_transactions_with_blocks(spark: SparkSession, root: str, state_folder: str | None = None) -> DataFrame:
+    folder = state_folder or fresh_folder(spark, "streaming-transactions-with-blocks")
+    return transactions_with_blocks(
+        spark, stream_table(spark, root, "tx_lines"), stream_table(spark, root, "block_lines"), f"{folder}/result", f"{folder}/checkpoint"
+    )
+
+
+def streaming_dormant_address_alerts(spark: SparkSession, root: str, state_folder: str | None = None) -> DataFrame:
+    folder = state_folder or fresh_folder(spark, "streaming-dormant-addresses")
+    return dormant_address_alerts(spark, stream_table(spark, root, "tx_lines"), f"{folder}/alerts", f"{folder}/checkpoint")
+
+
 # Costs and outcomes, from the receipts.
 def enriched_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The wide transaction table, stored partitioned by ``block_month`` like the typed transactions."""
@@ -529,6 +550,15 @@ def scam_report_lag(spark: SparkSession, root: str) -> DataFrame:
     return scams.scam_report_lag(_scams(spark, root), read_table(spark, root, "scam_filing_json"), _tx(spark, root))
 
 
+def distinct_senders_any_period(spark: SparkSession, root: str, periods: Sequence[tuple[date, date]] | None = None) -> DataFrame:
+    """Senders per period from daily summaries, which are stored first and can answer later questions too."""
+    return summaries.senders_in_periods(_stored(spark, summaries.daily_senders(_tx(spark, root)), "daily_senders"), periods)
+
+
+def decoded_contract_calls(spark: SparkSession, root: str) -> DataFrame:
+    return calls.decoded_contract_calls(_transactions(spark, root, "to_address", "input"))
+
+
 # Following Wei through addresses.
 def _moves(spark: SparkSession, root: str) -> DataFrame:
     return _transactions(spark, root, "block_number", "transaction_index", "block_timestamp", "from_address", "to_address", "value", "gas_price")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.functions.calendar import utc_day
-from ledgerlens.operators.neighbours import running_max_before
+from ledgerlens.operators.differences import copy_differences
+from ledgerlens.operators.neighbours import previous_value, running_max_before
 from ledgerlens.plans.upserts import latest_merge_per_file, merge_stamp
 from ledgerlens.sources.contracts import current_contracts, parsed_contracts
 from ledgerlens.sources.lines import block_fields, split_lines, transaction_fields
@@ -256,3 +257,28 @@ def late_transaction_lines(tx_lines: DataFrame) -> DataFrame:
     return joined.select(
         *KEEP, "hash", "block_timestamp", (F.col("horizon") - F.col("block_timestamp")).alias("lateness_seconds")
     )
+
+
+def export_restatements(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """Lines of which two exports of the same files hold different numbers of copies.
+
+    A line that was changed gives one removed and one added row with the same hash.  Line numbers play no role.
+    """
+    changes = copy_differences(old_lines, new_lines, "src_file", "line")
+    change = F.when(F.col("new_copies") > F.col("old_copies"), "added").otherwise("removed")
+    return changes.select("src_file", "line", F.substring_index("line", ",", 1).alias("hash"), change.alias("change"), "old_copies", "new_copies")
+
+
+def block_export_gaps(block_lines: DataFrame) -> DataFrame:
+    """Every block whose parent is not held, with the largest smaller block number: the missing blocks lie between.
+
+    The first block of the chain, whose parent is all zeros, is no gap, nor is a mere jump in numbers.
+    """
+    parsed = block_fields(block_lines, [("first=number", "raw"), "number", "hash", "parent_hash"], keep=KEEP)
+    parsed = parsed.where((F.col("first") != schemas.BLOCK_HEADER) & F.col("hash").isNotNull())
+    blocks = parsed.groupBy("hash").agg(F.min(F.struct(*KEEP, "number", "parent_hash")).alias("b")).select("hash", "b.number", "b.parent_hash").checkpoint()
+    linked = blocks.where(F.col("parent_hash").isNotNull() & ~F.col("parent_hash").rlike(r"^0x0+\z"))
+    gaps = linked.join(blocks.select(F.col("hash").alias("parent_hash")), "parent_hash", "left_anti")
+    numbers = blocks.where(F.col("number").isNotNull()).select("number", F.col("number").alias("_value")).distinct()
+    before = previous_value(numbers, "number", "_value", "previous_number").select("number", "previous_number")
+    return gaps.join(before, "number", "left").select("hash", "number", "parent_hash", "previous_number")

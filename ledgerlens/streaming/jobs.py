@@ -61,6 +61,20 @@ def latest_result(spark: SparkSession, result_path: str) -> DataFrame:
     return batches.where(F.col("batch_id") == newest).drop("batch_id")
 
 
+def append_to_table(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Appends all available rows of ``stream`` to a table, each once even across restarts; returns the table."""
+    query = (
+        stream.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
+    return spark.read.schema(stream.schema).parquet(path)
+
+
 def streaming_weekly_gas_price(spark: SparkSession, lines: DataFrame, result_path: str, checkpoint: str) -> DataFrame:
     """Weekly mean gas price kept current over a stream of transaction lines; no line is too late.
 
@@ -115,16 +129,7 @@ def streaming_scam_alerts(
     alerts = keyed.join(F.broadcast(scam_alert_index(scam_json)), "address").select(
         "src_file", "line_no", "hash", "from_address", "to_address", "value", "block_timestamp", "scam_ids"
     )
-    query = (
-        alerts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    return spark.read.parquet(sink_path)
+    return append_to_table(spark, alerts, sink_path, checkpoint)
 
 
 def hourly_counts_with_watermark(
@@ -147,16 +152,7 @@ def hourly_counts_with_watermark(
             "transaction_count",
         )
     )
-    query = (
-        windows.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    return spark.read.parquet(sink_path)
+    return append_to_table(spark, windows, sink_path, checkpoint)
 
 
 def _without_stored_lines(batch: DataFrame, batch_id: int, tables: list[str]) -> DataFrame:
