@@ -221,7 +221,7 @@ def approx_gas_price_quantiles_by_week(spark: SparkSession, root: str) -> DataFr
 
 
 # Ingest and data quality.  Jobs that build a table write it to a new folder and return what
-# they read back from it.  Each ingest also writes the table of the lines it leaves out.
+# they read back from it.  Each ingest also stores the lines it leaves out.
 def _stored(spark: SparkSession, df: DataFrame, name: str, partitions: dict[str, Column] | None = None) -> DataFrame:
     path = run_folder(output_root(spark), name, run_stamp())
     columns = df.columns
@@ -236,17 +236,23 @@ def _block_month() -> Column:
     return F.coalesce(month_label(utc_day(in_timestamp_range(F.col("block_timestamp")))), F.lit("none"))
 
 
+def _typed(checked: DataFrame) -> DataFrame:
+    return checked.where("typed").drop("typed", "reason", "line")
+
+
 def ingest_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The typed transaction table, stored partitioned by ``block_month``, the UTC 'yyyy-MM' of
-    block time ('none' when the time is not valid), so a filter on it reads only those months."""
-    reject_transaction_lines(spark, root)
-    typed = quality.ingest_transactions(_tx(spark, root))
-    return _stored(spark, typed, "transactions", {"block_month": _block_month()})
+    block time ('none' when the time is not valid), so a filter on it reads only those months.
+
+    The stored table also holds the lines left out of it or of some report, each with a ``reason``.
+    """
+    checked = _stored(spark, quality.checked_transactions(_tx(spark, root)), "transactions", {"block_month": _block_month()})
+    return _typed(checked)
 
 
 def ingest_blocks(spark: SparkSession, root: str) -> DataFrame:
-    reject_block_lines(spark, root)
-    return _stored(spark, quality.ingest_blocks(_blocks(spark, root)), "blocks")
+    """The typed block table; what is stored also holds rejected lines, each with a ``reason``."""
+    return _typed(_stored(spark, quality.checked_blocks(_blocks(spark, root)), "blocks"))
 
 
 def ingest_contracts(spark: SparkSession, root: str) -> DataFrame:

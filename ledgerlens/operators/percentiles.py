@@ -75,7 +75,7 @@ def exact_percentiles(
         .agg(F.min(value).alias("_v"))
     )
     picked = hits.groupBy(*group).pivot("_name", list(probabilities)).agg(F.first("_v"))
-    extremes = hist.groupBy(*group).agg(
+    extremes = ranged.groupBy(*group).agg(
         F.sum("_c").alias("n"), F.min(value).alias("min"), F.max(value).alias("max")
     )
     return extremes.join(picked, group, "left")

@@ -115,14 +115,14 @@ def approx_top_recipients(tx_lines: DataFrame, share: float = 0.01) -> DataFrame
     """Every recipient of at least ``share`` of all counted lines, with its line count.
 
     Counts are exact per-recipient aggregates (combined on each executor before the shuffle); the
-    threshold is a scalar subquery over the total, so the result meets any error bound for heavy
-    hitters with no false positives or negatives.
+    threshold comes from their sum, so the ledger is read once and the result meets any error bound for
+    heavy hitters with no false positives or negatives.
     """
     rows = transaction_fields(tx_lines, [("first=hash", "raw"), "to_address"]).where(
         (F.col("first") != "hash") & F.col("to_address").isNotNull()
     )
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy("to_address").agg(F.count(F.lit(1)).alias("estimated_count"))
+    counts = rows.groupBy("to_address").agg(F.count(F.lit(1)).alias("estimated_count")).checkpoint()
+    total = counts.agg(F.sum("estimated_count")).scalar()
     return counts.where(F.col("estimated_count") >= total * F.lit(share))
 
 

@@ -63,8 +63,8 @@ def top_contracts_gas_vs_average(tx_lines: DataFrame, contract_lines: DataFrame,
     transactions sent to contracts.
 
     One pass over the lines sums value and gas per recipient (each over the lines where that
-    field is an integer); the contract rows of that aggregate give both the top ``k`` and, as a
-    scalar subquery over one row per contract, the overall mean, so no join multiplies rows.
+    field is an integer).  The contract rows of that aggregate are checkpointed and give both the top
+    ``k`` and the overall mean, so the ledger is read once and no join multiplies rows.
     Rows keep the top-k order.
     """
     per_contract = (
@@ -77,6 +77,7 @@ def top_contracts_gas_vs_average(tx_lines: DataFrame, contract_lines: DataFrame,
             F.count("gas").alias("gas_lines"),
         )
         .join(contract_addresses(contract_lines), "address", "left_semi")
+        .checkpoint()
     )
     overall = per_contract.agg((F.sum("gas_total").cast("double") / F.sum("gas_lines")).alias("overall")).scalar()
     top = top_k(per_contract.where(F.col("total_wei").isNotNull()), "total_wei", "address", k)

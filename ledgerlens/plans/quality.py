@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
@@ -40,11 +40,53 @@ def ingest_blocks(block_lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("first") != schemas.BLOCK_HEADER).select(*KEEP, *names)
 
 
+def _checked(parsed: DataFrame, names: list[str], header: str, width: int, reason: Column) -> DataFrame:
+    typed = (F.col("first") != header) & (F.col("width") == width)
+    return parsed.select(*KEEP, *names, typed.alias("typed"), reason.alias("reason"), F.when(reason.isNotNull(), F.col("line")).alias("line"))
+
+
+def checked_transactions(tx_lines: DataFrame) -> DataFrame:
+    """Every transaction line once, so that one pass gives both tables: the rows of :func:`ingest_transactions` where ``typed``,
+    and those of :func:`reject_transaction_lines` where there is a ``reason``; only these keep their ``line``."""
+    names = [name for name, _ in schemas.TRANSACTION_FIELDS]
+    fields = [("first=hash", "raw"), ("ts=block_timestamp", "timestamp"), *names]
+    parsed = transaction_fields(tx_lines, fields, keep=(*KEEP, "line"), width=None, with_width=True)
+    return _checked(parsed, names, schemas.TRANSACTION_HEADER, schemas.TRANSACTION_WIDTH, _transaction_reason())
+
+
+def checked_blocks(block_lines: DataFrame) -> DataFrame:
+    """:func:`checked_transactions` for block lines."""
+    names = [name for name, _ in schemas.BLOCK_FIELDS]
+    fields = [("first=number", "raw"), ("ts=timestamp", "timestamp"), *names]
+    parsed = block_fields(block_lines, fields, keep=(*KEEP, "line"), width=None, with_width=True)
+    return _checked(parsed, names, schemas.BLOCK_HEADER, schemas.BLOCK_WIDTH, _block_reason())
+
+
 def ingest_contracts(contract_lines: DataFrame) -> DataFrame:
     """Every usable contract line with its CSV fields typed."""
     return parsed_contracts(contract_lines)
 
 
+def _transaction_reason() -> Column:
+    return (
+        F.when(F.col("first") == schemas.TRANSACTION_HEADER, "header")
+        .when(F.col("width") != schemas.TRANSACTION_WIDTH, "width")
+        .when(F.col("ts").isNull(), "bad_timestamp")
+        .when(F.col("value").isNull(), "bad_value")
+        .when(F.col("gas").isNull(), "bad_gas")
+        .when(F.col("gas_price").isNull(), "bad_gas_price")
+    )
+
+
+def _block_reason() -> Column:
+    return (
+        F.when(F.col("first") == schemas.BLOCK_HEADER, "header")
+        .when(F.col("width") != schemas.BLOCK_WIDTH, "width")
+        .when(F.col("size").isNull(), "bad_size")
+        .when(F.col("ts").isNull(), "bad_timestamp")
+    )
+
+
 def reject_transaction_lines(tx_lines: DataFrame) -> DataFrame:
     """Transaction lines that some report cannot use, with the first reason that applies."""
     checked = transaction_fields(
@@ -54,33 +96,19 @@ def reject_transaction_lines(tx_lines: DataFrame) -> DataFrame:
         width=None,
         with_width=True,
     )
-    reason = (
-        F.when(F.col("first") == schemas.TRANSACTION_HEADER, "header")
-        .when(F.col("width") != schemas.TRANSACTION_WIDTH, "width")
-        .when(F.col("ts").isNull(), "bad_timestamp")
-        .when(F.col("value").isNull(), "bad_value")
-        .when(F.col("gas").isNull(), "bad_gas")
-        .when(F.col("gas_price").isNull(), "bad_gas_price")
-    )
-    return checked.select(*KEEP, reason.alias("reason"), "line").where(F.col("reason").isNotNull())
+    return checked.select(*KEEP, _transaction_reason().alias("reason"), "line").where(F.col("reason").isNotNull())
 
 
 def reject_block_lines(block_lines: DataFrame) -> DataFrame:
     """Block lines that the miner and time-based block reports cannot use, with the first reason."""
     checked = block_fields(
         block_lines,
-        [("first=number", "raw"), "size", ("timestamp", "timestamp")],
+        [("first=number", "raw"), "size", ("ts=timestamp", "timestamp")],
         keep=(*KEEP, "line"),
         width=None,
         with_width=True,
     )
-    reason = (
-        F.when(F.col("first") == schemas.BLOCK_HEADER, "header")
-        .when(F.col("width") != schemas.BLOCK_WIDTH, "width")
-        .when(F.col("size").isNull(), "bad_size")
-        .when(F.col("timestamp").isNull(), "bad_timestamp")
-    )
-    return checked.select(*KEEP, reason.alias("reason"), "line").where(F.col("reason").isNotNull())
+    return checked.select(*KEEP, _block_reason().alias("reason"), "line").where(F.col("reason").isNotNull())
 
 
 def reject_contract_lines(contract_lines: DataFrame) -> DataFrame:

@@ -155,23 +155,31 @@ def hourly_counts_with_watermark(
     return append_to_table(spark, windows, sink_path, checkpoint)
 
 
-def _without_stored_lines(batch: DataFrame, batch_id: int, tables: list[str]) -> DataFrame:
+def _without_stored_lines(batch: DataFrame, batch_id: int, tables: list[str], seen_path: str) -> DataFrame:
     """The lines of ``batch`` that no earlier batch has put into one of ``tables``.
 
-    Only stored lines of the export files in this batch can match, and a batch holds few files.
+    The names of the export files in every batch are kept under ``seen_path``.  Stored lines are read only from
+    earlier batches that held one of this batch's files, which is none of them as long as files arrive once.
     """
+    files = batch.select("src_file").distinct()
+    files.write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
     if batch_id == 0:
         return batch
-    files = F.broadcast(batch.select("src_file").distinct())
-    for table in tables:
-        stored = batch.sparkSession.read.parquet(table).where(F.col("batch_id") < batch_id).select("src_file", "line_no")
-        batch = batch.join(stored.join(files, "src_file", "left_semi"), ["src_file", "line_no"], "left_anti")
+    spark = batch.sparkSession
+    seen = spark.read.schema("src_file string, batch_id long").parquet(seen_path)
+    now = F.broadcast(seen.where(F.col("batch_id") == batch_id).select("src_file"))
+    earlier = [row.batch_id for row in seen.where(F.col("batch_id") < batch_id).join(now, "src_file", "left_semi").select("batch_id").distinct().collect()]
+    for table in tables if earlier else []:
+        folders = [f"{table}/batch_id={number}" for number in earlier]
+        stored = spark.read.schema("src_file string, line_no long").parquet(*folders)
+        batch = batch.join(stored.join(now, "src_file", "left_semi"), ["src_file", "line_no"], "left_anti")
     return batch
 
 
 def _ingest_batch(table_path: str, rejects_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = _without_stored_lines(batch, batch_id, [table_path, rejects_path])
+        # readers of the table pass over folders whose names begin with an underscore
+        batch = _without_stored_lines(batch, batch_id, [table_path, rejects_path], f"{table_path}/_seen_files")
         parsed = transaction_fields(
             batch, [("first=hash", "raw"), *[c for c in INCREMENTAL_COLUMNS if c not in ("src_file", "line_no")]],
             keep=("src_file", "line_no"),

@@ -169,3 +169,19 @@ def test_approximate_reports_meet_their_error_bounds(spark):
             target = math.ceil(p * n - 1e-12)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+@pytest.mark.parametrize(
+    "table, checked, typed, rejected",
+    [
+        ("tx_lines", quality.checked_transactions, quality.ingest_transactions, quality.reject_transaction_lines),
+        ("block_lines", quality.checked_blocks, quality.ingest_blocks, quality.reject_block_lines),
+    ],
+)
+def test_one_pass_gives_typed_rows_and_rejected_lines(spark, table, checked, typed, rejected):
+    lines = spark.read.parquet(f"{data_dir('odd')}/{table}.parquet")
+    rows = checked(lines).cache()
+    for got, expected in [(rows.where("typed").drop("typed", "reason", "line"), typed(lines)), (rows.where("reason IS NOT NULL"), rejected(lines))]:
+        got = got.select(*expected.columns)
+        assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty() and not got.isEmpty()
+    rows.unpersist()
