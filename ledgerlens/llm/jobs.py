@@ -95,6 +95,11 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(sized, "n_words", entropy=0.95)
 
 
+def token_budget_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that each source gives to training runs of half, all and twice the words of the documents."""
+    return mixing.budget_plan(_table(spark, folder, "documents").select("source", mixing.word_count().alias("n_words")), "n_words")
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in each document: places of exact phrases, and labels of all notices."""
     found = licenses.license_spans(_table(spark, folder, "documents"))

@@ -15,6 +15,8 @@ matter; rows that are equal throughout stand side by side and are drawn separate
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +71,25 @@ def source_weights(sizes: DataFrame, budget: float | None = None, entropy: float
     return sizes.select("*", weight.alias("weight"), (weight * F.lit(budget) / F.col("tokens")).alias("passes"))
 
 
+def budget_plan(documents: DataFrame, tokens: str, source: str = "source", budgets: Sequence[float] = (0.5, 1.0, 2.0), max_passes: float = 4.0) -> DataFrame:
+    """What each source gives to training runs of several sizes, one row per source and budget.
+
+    ``budgets`` are multiples of all tokens held.  Weights are as even as possible while no source is read more than
+    ``max_passes`` times; for a budget above ``max_passes`` they are the sources' own shares.  A source without tokens is left out.
+    """
+    sizes = documents.groupBy(F.col(source).cast("string").alias("source")).agg(
+        F.count("*").alias("documents"), F.sum(F.coalesce(F.col(tokens), F.lit(0))).cast("long").alias("tokens")
+    ).checkpoint(eager=True)
+    held = sizes.agg(F.sum("tokens")).first()[0] or 0
+    plans = [
+        source_weights(sizes, part * held, max_passes=max_passes).withColumn("budget_tokens", F.lit(round(part * held)).cast("long")) for part in budgets
+    ]
+    return reduce(DataFrame.unionByName, plans).select(
+        "budget_tokens", "source", "documents", "tokens", (F.col("tokens") / F.lit(held or 1)).alias("share"), "weight",
+        F.round(F.col("weight") * F.col("budget_tokens")).cast("long").alias("planned_tokens"), "passes",
+    )
+
+
 def mix_sources(
     documents: DataFrame, tokens: str, source: str = "source", budget: float | None = None,
     entropy: float | None = None, max_passes: float | None = 4.0, block_tokens: int = 1_000_000, seed: int = 0,

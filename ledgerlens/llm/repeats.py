@@ -9,7 +9,8 @@ where a node with two leaves is a repeat.  Every node is one group of an aggrega
 counts before the shuffle, so a passage shared by any number of documents takes no more memory than
 another.
 
-Words are runs between white space, compared unchanged by 64-bit hashes.  Null texts have no words.
+Words are runs between white space, compared unchanged.  Anchors are told apart by 64 bits, since two that are
+taken for one only mean that more windows are extended; full passages by 96 bits.  Null texts have no words.
 Rows that repeat an id are separate texts.
 """
 
@@ -21,9 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.words import WHITE_SPACE, Words, slices, split_words, window_hashes
+from ledgerlens.llm.words import WHITE_SPACE, Words, mix, slices, split_words, window_hashes
 
 PREFIX = 8
+_SECOND = np.uint64(0xA0761D6478BD642F)
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -51,12 +53,12 @@ def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(column)), lengths), column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def _unshared(places: DataFrame, name: str) -> DataFrame:
+def _unshared(places: DataFrame, name: str, *node: str) -> DataFrame:
     """Per text, the places whose ``node`` stands nowhere else; a row counts ``weight`` times."""
     # of a single row, the exclusive or is the value itself; it needs no more than a number per group
     own = [F.bit_xor(c).alias(c) for c in ("text_key", "place")]
     # the count stands last: next to other small numbers it takes almost no room in the shuffle
-    single = places.groupBy("node").agg(*own, F.sum("weight").alias("n")).where("n = 1")
+    single = places.groupBy(*node).agg(*own, F.sum("weight").alias("n")).where("n = 1")
     return single.groupBy("text_key").agg(F.collect_list("place").alias(name))
 
 
@@ -90,6 +92,9 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
             for part in slices(batch, "text"):
                 words, starts, text_no, hashes = _shared_windows(part, length)
                 found = _places(part, window_hashes(hashes, length)[starts], text_no, starts - words.first[text_no])
+                # a second hash of the same words, of which half is kept
+                check = (window_hashes(mix(hashes + _SECOND), length)[starts] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                found = found.append_column("check", pa.array(check))
                 yield found.append_column("weight", part.column("weight").take(pa.array(text_no)))
 
     def cut(batches):
@@ -110,11 +115,11 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     place = "node long, text_key long, place int"
     found = texts.select("text_key", "text").mapInArrow(anchors, place).withColumn("weight", F.lit(1))
-    single_anchors = _unshared(found, "single_anchors").checkpoint(eager=True)
+    single_anchors = _unshared(found, "single_anchors", "node").checkpoint(eager=True)
     # equal texts are read once below; twice the weight says that all their windows repeat
     distinct = texts.groupBy("text_key").agg(F.first("text").alias("text"), F.least(F.count("*"), F.lit(2)).cast("int").alias("weight"))
-    windows = distinct.join(single_anchors, "text_key", "left").mapInArrow(deep, f"{place}, weight int")
-    single_windows = _unshared(windows, "single_windows").checkpoint(eager=True)
+    windows = distinct.join(single_anchors, "text_key", "left").mapInArrow(deep, f"{place}, check int, weight int")
+    single_windows = _unshared(windows, "single_windows", "node", "check").checkpoint(eager=True)
     # one join with the texts, so that Spark can split a text with very many copies over several tasks
     places = single_anchors.join(single_windows, "text_key", "full")
     marked = texts.join(places, "text_key", "left").select("doc_id", "text", "single_anchors", "single_windows")

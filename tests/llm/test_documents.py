@@ -274,3 +274,36 @@ def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(spark):
     rows = [(None, live, "a/b"), (5, live, "a/b"), (5, example, "a/b"), *((i, example, f"owner{i}/repo") for i in range(6, 10))]
     masked = secrets.redact_live_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     assert sorted(r.text for r in masked) == sorted(["[credential]"] * 2 + [example] * 5)
+
+
+def test_budget_plans_add_up_and_respect_the_repetition_limit(spark):
+    data = [("small", 50)] * 4 + [("big", 900)] * 10 + [(None, 100), ("empty", 0), ("empty", None)]
+    frame = spark.createDataFrame(data, "source string, size long")
+    plans = mixing.budget_plan(frame, "size", budgets=(0.5, 2.0), max_passes=4.0).collect()
+    assert {(r.budget_tokens, r.source, r.documents, r.tokens) for r in plans} == {
+        (budget, *row) for budget in (4650, 18600) for row in [("small", 4, 200), ("big", 10, 9000), (None, 1, 100)]
+    }
+    for budget in (4650, 18600):
+        rows = [r for r in plans if r.budget_tokens == budget]
+        assert abs(sum(r.weight for r in rows) - 1) < 1e-9 and abs(sum(r.planned_tokens for r in rows) - budget) <= 3
+        assert max(r.passes for r in rows) <= 4.0 and max(r.passes for r in rows) > 3.9
+    assert mixing.budget_plan(frame.limit(0), "size").count() == 0
+
+
+def test_secrets_equal_searching_each_kind(spark):
+    # made-up fragments around the borders of each kind
+    parts = ["password", "API_KEY", "apikey", "Secret", "token", "'", '"', " ", "  ", ":", "=", "abcdefg", "h1+/_.", "é", "AKIA", "ABCDEFGH1234", "0a" * 15, "0f", "F", "\n"]
+    chance = random.Random(11)
+    texts = [None, "", *("".join(chance.choices(parts, k=chance.randint(1, 25))) for _ in range(800))]
+    patterns = {
+        "assign": (r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
+        "access": (r"AKIA[A-Z0-9]+", 0, 16),
+        "hex": (r"[0-9a-f]+", 0, 32),
+    }
+    expected = {
+        i: sorted((m.start(), m.end(), kind) for kind, (pattern, group, least) in patterns.items() for m in re.finditer(pattern, t or "") if len(m[group]) >= least)
+        for i, t in enumerate(texts)
+    }
+    found = secrets.secret_spans(spark.createDataFrame([(i, t, "a/b") for i, t in enumerate(texts)], "doc_id long, text string, source string"))
+    got = {r.doc_id: sorted((s.start, s.end, s.kind) for s in r.spans if s.kind in secrets.BASE_KINDS) for r in found.collect()}
+    assert got == expected and {kind for spans in got.values() for *_, kind in spans} == set(patterns)
