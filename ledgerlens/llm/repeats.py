@@ -9,8 +9,8 @@ where a node with two leaves is a repeat.  Every node is one group of an aggrega
 counts before the shuffle, so a passage shared by any number of documents takes no more memory than
 another.
 
-Words are runs between white space, compared unchanged.  Anchors are told apart by 64 bits, since two that are
-taken for one only mean that more windows are extended; full passages by 96 bits.  Null texts have no words.
+Words are runs between white space, compared unchanged.  Anchors are told apart by 48 bits, since two that are
+taken for one only mean that more windows are extended; full passages by 88 bits.  Null texts have no words.
 Rows that repeat an id are separate texts.
 """
 
@@ -85,15 +85,19 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
                 _, text_no, at, hashes = _windows(words, length)
                 at, first = np.unique(at, return_index=True)
                 runs = window_hashes(hashes, PREFIX)
-                yield _places(part, runs[at], text_no[first], at - words.first[text_no[first]])
+                yield _places(part, runs[at] >> np.uint64(16), text_no[first], at - words.first[text_no[first]])
 
     def deep(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 words, starts, text_no, hashes = _shared_windows(part, length)
-                found = _places(part, window_hashes(hashes, length)[starts], text_no, starts - words.first[text_no])
-                # a second hash of the same words, of which half is kept
-                check = (window_hashes(mix(hashes + _SECOND), length)[starts] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                # windows of a text with copies are never single, so nobody asks where they stand
+                once = pc.equal(part.column("weight"), 1)
+                part = part.set_column(part.schema.get_field_index("text_key"), "text_key", pc.if_else(once, part.column("text_key"), 0))
+                places = np.where(once.to_numpy(zero_copy_only=False)[text_no], starts - words.first[text_no], 0)
+                found = _places(part, window_hashes(hashes, length)[starts], text_no, places)
+                # 24 bits of a second hash of the same words
+                check = (window_hashes(mix(hashes + _SECOND), length)[starts] >> np.uint64(40)).astype(np.int32)
                 found = found.append_column("check", pa.array(check))
                 yield found.append_column("weight", part.column("weight").take(pa.array(text_no)))
 
