@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import learning
 from ledgerlens.sources.lines import read_table
+from ledgerlens.sources.scams import parse_scam_reports, scam_addresses
 from tests.conftest import data_dir
 
 
@@ -53,3 +54,16 @@ def test_scam_scores_clusters_forecast_and_anomalies_are_well_formed(spark):
     per_month = anomalies.groupBy("month").agg(F.avg("z_gas").alias("m")).collect()
     assert all(abs(r.m) < 1e-6 for r in per_month)
     assert anomalies.where("anomaly_score < 0").count() == 0
+
+
+def test_scam_scores_find_addresses_that_were_not_listed_when_learning(spark):
+    tx, scams = (read_table(spark, data_dir("sf0.1"), t) for t in ("tx_lines", "scam_json"))
+    listed = scam_addresses(parse_scam_reports(scams)).select("address").distinct()
+    known = scams.where(F.crc32("doc") % 2 == 0)
+    hidden = listed.join(scam_addresses(parse_scam_reports(known)).select("address"), "address", "left_anti").withColumn("hidden", F.lit(True))
+    scores = learning.scam_address_classifier(tx, known).where("NOT listed").withColumn("address", F.lower("address"))
+    ranked = scores.join(hidden, "address", "left").select("score", F.coalesce("hidden", F.lit(False)).alias("hidden")).toPandas()
+    positives = ranked.hidden.sum()
+    # the chance that a hidden scam address scores above another address
+    above = (ranked.score.rank()[ranked.hidden].sum() - positives * (positives + 1) / 2) / (positives * (len(ranked) - positives))
+    assert positives > 30 and above > 0.6
