@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,13 @@ def test_near_phrases_allow_moved_words(spark):
     assert {r.doc_id for r in phrases.find_phrases(index, wanted, reach=1).collect()} == {1, 3}
 
 
+def test_index_is_stored_in_small_row_groups(spark):
+    texts = spark.range(20, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("alpha beta "), 180_000).alias("text"))
+    files = [pq.ParquetFile(name.removeprefix("file://")).metadata for name in phrases.phrase_index(texts).inputFiles()]
+    groups = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(groups) == 20 and max(groups) <= 8
+
+
 def test_contamination_counts_items_with_an_inserted_or_moved_word(spark):
     texts = ["alpha beta new gamma delta", "alpha gamma beta delta", "alpha beta gamma delta", "delta gamma beta alpha", "alpha beta", None]
     items = spark.createDataFrame([(9, "alpha beta gamma delta")], "item_id long, text string")
