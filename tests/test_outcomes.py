@@ -71,6 +71,16 @@ def test_a_fee_beyond_38_digits_is_unknown(spark):
     assert (paid.gas_used, paid.fee_wei) == (20, None)
 
 
+def test_receipts_do_not_move_the_wide_table_again(spark, transactions, receipts):
+    paid = outcomes.with_receipts(transactions, receipts).checkpoint()
+    blocks = lines_frame(spark, [f"1,h,p,n,u,l,t,s,r,m,1,1,700,0x,1,1,{JAN},3,"])
+    scam_reports = spark.createDataFrame([], "doc string")
+    wide = outcomes.enriched_transactions(paid, blocks, lines_frame(spark, ["c,0x,,true,false,1"]), scam_reports)
+    assert "hashpartitioning(hash" not in wide._jdf.queryExecution().executedPlan().toString()
+    rows = {r.hash: (r.miner, r.gas_used, r.status, r.fee_wei) for r in wide.collect()}
+    assert rows["t1"] == ("m", 20, 1, 40) and rows["t3"] == (None, 40, 0, 120) and len(rows) == 6
+
+
 def test_miners_earn_the_fees_of_their_blocks(spark, transactions, receipts):
     def block(number, miner, time):
         return f"{number},h,p,n,u,l,t,s,r,{miner},1,1,700,0x,1,1,{time},3,"
