@@ -68,21 +68,25 @@ def pagerank(
     twice (its flows and its old ranks), so a plan that is not cut each round doubles in size.
     """
     n_parts = _partitions(edges)
-    edges = edges.checkpoint(eager=True)
+    named = edges.checkpoint(eager=True)
+    ends = named.select(F.col("src").alias("name")).union(named.select("dst")).distinct()
+    # every round moves all edges, so they carry numbers instead of names
+    names = ends.withColumn("node", F.monotonically_increasing_id()).checkpoint(eager=True)
+    count = names.count()
+    if count == 0:
+        return names.select(F.col("name").alias("node"), F.lit(0.0).alias("rank"))
+    edges = (
+        named.join(names.toDF("src", "src_node"), "src")
+        .join(names.toDF("dst", "dst_node"), "dst")
+        .select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst"), "weight")
+        .checkpoint(eager=True)
+    )
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     shares = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("share"))
     hot = hot_sources(shares, n_parts).checkpoint(eager=True)
     links = salted_edges(shares, hot, n_parts)
-    nodes = (
-        edges.select(F.col("src").alias("node"))
-        .union(edges.select(F.col("dst").alias("node")))
-        .distinct()
-        .join(out_weight.select(F.col("src").alias("node"), F.lit(False).alias("has_out")), "node", "left")
-        .select("node", F.col("has_out").isNull().alias("dangling"))
-    )
-    count = nodes.count()
-    if count == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
+    has_out = out_weight.select(F.col("src").alias("node"), F.lit(False).alias("has_out"))
+    nodes = names.select("node").join(has_out, "node", "left").select("node", F.col("has_out").isNull().alias("dangling"))
     ranks = nodes.select("node", "dangling", F.lit(1.0 / count).alias("rank")).repartition(n_parts, "node").checkpoint(eager=True)
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     while True:
@@ -107,7 +111,7 @@ def pagerank(
         dangling_mass = stats["mass"] or 0.0
         if stats["change"] is None or stats["change"] < tolerance:
             break
-    return ranks.select("node", "rank")
+    return ranks.join(names, "node").select(F.col("name").alias("node"), "rank")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

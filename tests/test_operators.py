@@ -6,6 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import graph
 from ledgerlens.operators.graph import connected_components, pagerank, reach_within
 from ledgerlens.operators.neighbours import previous_value
 from ledgerlens.operators.percentiles import exact_percentiles
@@ -40,6 +41,14 @@ def brute_pagerank(edges, damping=0.85):
     return dict(zip(nodes, r))
 
 
+def test_pagerank_rounds_move_numbers_instead_of_names(spark, monkeypatch):
+    seen, salted = [], graph.salted_edges
+    monkeypatch.setattr(graph, "salted_edges", lambda edges, *rest: seen.append(dict(edges.dtypes)) or salted(edges, *rest))
+    ranks = pagerank(spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "src string, dst string, weight double"))
+    assert {r.node for r in ranks.collect()} == {"a", "b"}
+    assert seen == [{"src": "bigint", "dst": "bigint", "share": "double"}]
+
+
 def test_pagerank_matches_power_iteration(spark):
     edges = random_edges()
     df = spark.createDataFrame(edges, "src string, dst string, weight double").groupBy("src", "dst").agg(
