@@ -118,6 +118,20 @@ def test_index_is_stored_in_small_row_groups(spark):
     assert sum(groups) == 20 and max(groups) <= 8
 
 
+def test_searches_take_few_segments_at_a_time(spark, monkeypatch):
+    def batch_sizes(rows, reach):
+        return lambda batches: (pa.RecordBatch.from_pylist([{"doc_id": b.num_rows, "item_id": "", "begin": 0, "end": 0}], pa.schema(fields)) for b in batches)
+
+    fields = [("doc_id", pa.int64()), ("item_id", pa.string()), ("begin", pa.int32()), ("end", pa.int32())]
+    monkeypatch.setattr(phrases, "_searcher", batch_sizes)
+    texts = spark.range(20, numPartitions=20).select(F.col("id").alias("doc_id"), F.lit("alpha beta").alias("text"))
+    wanted = phrases.phrases_of(spark.createDataFrame([(9, "alpha beta")], "item_id long, text string"))
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    sizes = [r.doc_id for r in phrases.find_phrases(phrases.phrase_index(texts).coalesce(1), wanted).collect()]
+    assert sum(sizes) == 20 and max(sizes) <= 8
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == usual
+
+
 def test_contamination_counts_items_with_an_inserted_or_moved_word(spark):
     texts = ["alpha beta new gamma delta", "alpha gamma beta delta", "alpha beta gamma delta", "delta gamma beta alpha", "alpha beta", None]
     items = spark.createDataFrame([(9, "alpha beta gamma delta")], "item_id long, text string")
